@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.schemas import LEDGER_SCHEMA
 
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -26,7 +26,7 @@ _CSV_OPTIONS = {
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as CSV with a header line; ``single_file`` for small tables."""
     out = df.repartition(1) if single_file else df
-    out.write.options(**_CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    out.write.options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
 
 
 def read_result_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -35,13 +35,18 @@ def read_result_csv(spark: SparkSession, path: str) -> DataFrame:
     Type inference costs one extra pass; result tables are small.
     """
     return (
-        spark.read.options(**_CSV_OPTIONS)
+        spark.read.options(**CSV_OPTIONS)
         .option("inferSchema", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )
 
 
+def read_csv_with_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read written CSV output by header with known column types."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+
+
 def scan_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read well-formed ledger CSV files with a header and the fixed ledger schema.
 
@@ -50,7 +55,7 @@ def scan_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     return (
         spark.read.schema(LEDGER_SCHEMA)
-        .options(**_CSV_OPTIONS)
+        .options(**CSV_OPTIONS)
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .csv(path)
@@ -59,7 +64,7 @@ def scan_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_ledger_csv(df: DataFrame, path: str) -> None:
     """Write ledger rows in the sixteen-column extract layout, NULL as an empty field."""
-    df.select(*[F.col(f.name) for f in LEDGER_SCHEMA.fields]).write.options(**_CSV_OPTIONS).csv(path)
+    df.select(*[F.col(f.name) for f in LEDGER_SCHEMA.fields]).write.options(**CSV_OPTIONS).csv(path)
 
 
 # Keys of the summary as the comparison page embeds it.

@@ -61,3 +61,17 @@ def commit_version(spark: SparkSession, df: DataFrame, table_path: str) -> str:
     path = _version_path(table_path, number)
     df.write.parquet(path)
     return path
+
+
+def begin_version(spark: SparkSession, table_path: str) -> str:
+    """Path of the next version folder, for a job that writes several outputs."""
+    existing = _versions(spark, table_path)
+    number = existing[-1][0] + 1 if existing else 0
+    return _version_path(table_path, number)
+
+
+def mark_committed(spark: SparkSession, version_path: str) -> None:
+    """Publish a version folder whose outputs are all written."""
+    fs, jvm = _filesystem(spark, version_path)
+    marker = jvm.org.apache.hadoop.fs.Path(version_path, "_SUCCESS")
+    fs.create(marker, True).close()
