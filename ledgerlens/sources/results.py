@@ -63,8 +63,13 @@ def scan_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_ledger_csv(df: DataFrame, path: str) -> None:
-    """Write ledger rows in the sixteen-column extract layout, NULL as an empty field."""
-    df.select(*[F.col(f.name) for f in LEDGER_SCHEMA.fields]).write.options(**CSV_OPTIONS).csv(path)
+    """Write ledger rows in the sixteen-column extract layout.
+
+    NULL and empty text are both written as an empty field, as extract files
+    carry them, so both read back as NULL.
+    """
+    columns = [F.col(f.name) for f in LEDGER_SCHEMA.fields]
+    df.select(*columns).write.options(**CSV_OPTIONS).option("emptyValue", "").csv(path)
 
 
 # Keys of the summary as the comparison page embeds it.

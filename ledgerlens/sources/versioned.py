@@ -75,3 +75,16 @@ def mark_committed(spark: SparkSession, version_path: str) -> None:
     fs, jvm = _filesystem(spark, version_path)
     marker = jvm.org.apache.hadoop.fs.Path(version_path, "_SUCCESS")
     fs.create(marker, True).close()
+
+
+def committed_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Immediate subfolders of ``path`` whose write completed (``_SUCCESS`` present)."""
+    fs, jvm = _filesystem(spark, path)
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    if not fs.exists(root):
+        return []
+    done = []
+    for status in fs.listStatus(root):
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(status.getPath().toString())
+    return sorted(done)
