@@ -122,13 +122,10 @@ def duplicate_payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 DUPLICATE_PAYMENT_LINES_SQL = """
 SELECT voucher, voucher_line, distribution_line, extracted_at, CAST(count(*) AS BIGINT) AS copies
 FROM payments
-GROUP BY ALL
+GROUP BY voucher, voucher_line, distribution_line, entered, month_num, fiscal_month, month, year,
+         fiscal_year, vendor_name, account, account_desc, dept, dept_name, program, amount, extracted_at
 HAVING count(*) > 1
-""".replace(
-    "GROUP BY ALL",
-    "GROUP BY voucher, voucher_line, distribution_line, entered, month_num, fiscal_month, month, year,"
-    " fiscal_year, vendor_name, account, account_desc, dept, dept_name, program, amount, extracted_at",
-)
+"""
 
 
 def restated_payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +136,8 @@ RESTATED_PAYMENT_LINES_SQL = """
 SELECT voucher, voucher_line, distribution_line,
        CAST(count(DISTINCT extracted_at) AS BIGINT) AS versions,
        min(extracted_at) AS first_extracted_at, max(extracted_at) AS last_extracted_at,
-       arg_min(amount, extracted_at) AS first_amount, arg_max(amount, extracted_at) AS current_amount,
-       arg_min(amount, extracted_at) IS DISTINCT FROM arg_max(amount, extracted_at) AS changed
+       arg_min_null(amount, extracted_at) AS first_amount, arg_max_null(amount, extracted_at) AS current_amount,
+       arg_min_null(amount, extracted_at) IS DISTINCT FROM arg_max_null(amount, extracted_at) AS changed
 FROM payments
 GROUP BY voucher, voucher_line, distribution_line
 HAVING count(DISTINCT extracted_at) > 1
