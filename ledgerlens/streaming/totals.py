@@ -2,44 +2,42 @@
 
 Ledger rows arrive in extract order; a later extract can restate a line, and
 an extract can repeat a row.  Totals must count only the current version of
-each line.  The job therefore keeps, per line key, the version it last counted
-(``applyInPandasWithState``, state spread over the cluster by line key) and
-emits a change when a newer version arrives: minus the old contribution, plus
-the new one.  A version no newer than the counted one (a repeated row, or a
-late-arriving older version) changes nothing, so arrival order does not
-matter.  A built-in streaming aggregation then sums the changes per school
-(or per school and month); partial aggregation keeps a hot school cheap.
-
-Attribution happens before the state: each row is scoped and joined to the
-broadcast crosswalk-and-roster dimension (a stream-static join), and the state
-records which school, if any, the counted version went to.  Late lines land in
-their own (year, month), and months already published are updated.
-
-Each micro-batch's updated totals are written to their own folder, named by
-batch id and an attempt id, and marked complete only after the write; the
-reader takes the newest complete value per key.  For very large state, use the
-RocksDB state store provider.
+each line.  The job runs entirely on Spark's built-in operators:
+
+1. Each row is scoped and attributed on arrival (a stream-static join with the
+   broadcast crosswalk-and-roster dimension) and stamped with its micro-batch
+   time (``current_timestamp()`` is the batch time in a stream).
+2. A streaming aggregation by line key keeps the versions delivered for each
+   key in Spark's state store, spread over the cluster by line key.  In update
+   mode each micro-batch emits only the keys that received rows.
+3. For each such key, the version counted before this batch is the newest
+   among earlier arrivals, and the version to count now is the newest
+   overall.  When they differ, the batch contributes minus the old version and
+   plus the new one; a repeated row or an older late version changes nothing,
+   so arrival order does not matter.
+4. The changes are summed per school (or per school and month) and written
+   as one folder per micro-batch, marked complete only after the write.
+
+Reading sums the completed batches' changes per key.  A replayed batch after a
+restart computes the same changes, and the reader takes one completed attempt
+per batch, so nothing is lost or counted twice.  Late lines land in their own
+(year, month), updating months already published.  For very large state, use
+the RocksDB state store provider.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlens.operators import attribution, ledger
 from ledgerlens.schemas import LINE_KEY, MONEY_SUM
 from ledgerlens.sources import versioned
 
-_STATE_SCHEMA = "ts long, school string, year int, month int, cents long, valued int"
-_CHANGE_SCHEMA = "school string, year int, month int, d_cents long, d_valued int, d_lines int"
-_CHANGE_COLUMNS = ["school", "year", "month", "d_cents", "d_valued", "d_lines"]
-
 
 def line_versions(rows: DataFrame, aliases: DataFrame, buildings: DataFrame) -> DataFrame:
     """Each ledger row reduced to what the totals need, with its school.
@@ -55,6 +53,7 @@ def line_versions(rows: DataFrame, aliases: DataFrame, buildings: DataFrame) ->
     return joined.select(
         *LINE_KEY,
         F.unix_micros("extracted_at").alias("ts"),
+        F.current_timestamp().alias("arrived"),
         F.when(scoped, F.col("_school")).alias("school"),
         F.col("year"),
         F.col("month_num").alias("month"),
@@ -63,51 +62,53 @@ def line_versions(rows: DataFrame, aliases: DataFrame, buildings: DataFrame) ->
     )
 
 
-def _track_line(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = list(batches)
-    pdf = rows[0] if len(rows) == 1 else pd.concat(rows, ignore_index=True)
-    newest = int(pdf["ts"].values.argmax())
-    ts = int(pdf["ts"].iat[newest])
-    changes = []
-    if state.exists:
-        prev_ts, prev_school, prev_year, prev_month, prev_cents, prev_valued = state.get
-        if prev_ts >= ts:
-            return
-        if prev_school is not None:
-            changes.append((prev_school, prev_year, prev_month, -prev_cents, -prev_valued, -1))
-    school = pdf["school"].iat[newest]
-    school = None if pd.isna(school) else str(school)
-    year = int(pdf["year"].iat[newest])
-    month = int(pdf["month"].iat[newest])
-    cents = int(pdf["cents"].iat[newest])
-    valued = int(pdf["valued"].iat[newest])
-    state.update((ts, school, year, month, cents, valued))
-    if school is not None:
-        changes.append((school, year, month, cents, valued, 1))
-    if changes:
-        yield pd.DataFrame(changes, columns=_CHANGE_COLUMNS)
-
-
-def current_version_changes(versions: DataFrame) -> DataFrame:
-    """Per line key, the change in contribution when a newer version arrives."""
-    return versions.groupBy(*LINE_KEY).applyInPandasWithState(
-        _track_line, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def line_histories(versions: DataFrame) -> DataFrame:
+    """Streaming state per line key: every version delivered so far."""
+    version = F.struct("ts", "arrived", "school", "year", "month", "cents", "valued")
+    return versions.groupBy(*LINE_KEY).agg(F.collect_list(version).alias("versions"))
+
+
+def _change(v: Column, sign: int) -> Column:
+    return F.struct(
+        v["school"].alias("school"),
+        v["year"].alias("year"),
+        v["month"].alias("month"),
+        (v["cents"] * sign).alias("d_cents"),
+        (v["valued"] * sign).alias("d_valued"),
+        F.lit(sign).alias("d_lines"),
+    )
+
+
+def batch_changes(histories: DataFrame) -> DataFrame:
+    """Contribution changes of the keys updated in one micro-batch."""
+    versions = F.col("versions")
+    now = F.array_max(F.transform(versions, lambda v: v["arrived"]))
+    newest = F.array_max(versions)
+    counted = F.array_max(F.filter(versions, lambda v: v["arrived"] < now))
+    moved = counted.isNull() | (newest["ts"] > counted["ts"])
+    changes = F.array(
+        F.when(moved & counted.isNotNull() & counted["school"].isNotNull(), _change(counted, -1)),
+        F.when(moved & newest["school"].isNotNull(), _change(newest, 1)),
+    )
+    return (
+        histories.select(F.explode(changes).alias("c"))
+        .where(F.col("c").isNotNull())
+        .select("c.*")
     )
 
 
-def running_totals(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Running line count, valued-amount count and cents per group of ``keys``."""
+def summed_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return changes.groupBy(*keys).agg(
-        F.sum("d_lines").alias("lines"),
-        F.sum("d_valued").alias("valued"),
-        F.sum(F.col("d_cents").cast("decimal(38,0)")).alias("cents"),
+        F.sum("d_lines").alias("d_lines"),
+        F.sum("d_valued").alias("d_valued"),
+        F.sum(F.col("d_cents").cast("decimal(38,0)")).alias("d_cents"),
     )
 
 
-def _epoch_writer(output_dir: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
+def _batch_writer(output_dir: str, keys: Sequence[str]):
+    def write(histories: DataFrame, epoch_id: int) -> None:
         folder = f"{output_dir.rstrip('/')}/epoch-{epoch_id:012d}-{uuid.uuid4().hex}"
-        batch.withColumn("epoch", F.lit(epoch_id).cast("long")).write.parquet(folder)
+        summed_changes(batch_changes(histories), keys).write.parquet(folder)
 
     return write
 
@@ -123,10 +124,10 @@ def start_running_totals(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start a stream that keeps totals per ``keys`` of attributed current lines."""
-    totals = running_totals(current_version_changes(line_versions(rows, aliases, buildings)), keys)
+    histories = line_histories(line_versions(rows, aliases, buildings))
     writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(_epoch_writer(output_dir))
+        histories.writeStream.outputMode("update")
+        .foreachBatch(_batch_writer(output_dir, keys))
         .option("checkpointLocation", checkpoint_dir)
     )
     if available_now:
@@ -136,19 +137,29 @@ def start_running_totals(
     return writer.start()
 
 
+def _one_attempt_per_batch(folders: list[str]) -> list[str]:
+    chosen: dict[str, str] = {}
+    for folder in sorted(folders):
+        epoch = folder.rstrip("/").rsplit("/", 1)[-1].split("-")[1]
+        chosen.setdefault(epoch, folder)
+    return list(chosen.values())
+
+
 def read_running_totals(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The newest published value per key, from completely written batches only.
+    """Totals per key from every completed batch.
 
-    Groups whose lines have all been replaced out of scope (count 0) are
-    dropped; ``total`` is NULL when none of a group's lines has an amount.
+    Groups whose lines have all been replaced (count 0) are dropped; ``total``
+    is NULL when none of a group's current lines has an amount.
     """
-    folders = versioned.committed_subfolders(spark, output_dir)
+    folders = _one_attempt_per_batch(versioned.committed_subfolders(spark, output_dir))
     if not folders:
         raise ValueError(f"no completed batch under {output_dir}")
-    published = spark.read.parquet(*folders)
-    newest = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
-    latest = published.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1)
+    summed = spark.read.parquet(*folders).groupBy(*keys).agg(
+        F.sum("d_lines").alias("lines"),
+        F.sum("d_valued").alias("valued"),
+        F.sum("d_cents").alias("cents"),
+    )
     total = F.when(F.col("valued") > 0, (F.col("cents") / 100).cast(MONEY_SUM))
-    return latest.where(F.col("lines") > 0).select(
+    return summed.where(F.col("lines") > 0).select(
         *keys, total.alias("total"), F.col("lines").cast("bigint").alias("lines")
     )
