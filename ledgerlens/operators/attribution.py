@@ -43,6 +43,20 @@ def resolve_aliases(scoped: DataFrame, aliases: DataFrame, max_rows: int = MAX_B
     return scoped.join(lookup, "program", "left")
 
 
+def validated_dimension(
+    aliases: DataFrame, buildings: DataFrame, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """The school dimension, marked for broadcast when provably small.
+
+    Valid inputs (unique programs and cleaned names, every alias school on
+    the roster) give exactly one dimension row per alias, so counting the
+    alias table bounds the dimension without computing the join.
+    """
+    dim = school_dimension(aliases, buildings)
+    rows = aliases.limit(max_rows + 1).count()
+    return F.broadcast(dim) if rows <= max_rows else dim
+
+
 def attribute_lines(
     scoped: DataFrame,
     aliases: DataFrame,
@@ -55,8 +69,7 @@ def attribute_lines(
     dropped.  Call ``require_valid_attribution_inputs`` first: a duplicated
     program or school name would repeat lines.
     """
-    dim = bounded_broadcast(school_dimension(aliases, buildings), max_rows)
-    return scoped.join(dim, "program", "inner")
+    return scoped.join(validated_dimension(aliases, buildings, max_rows), "program", "inner")
 
 
 def attributed_payments(payments: DataFrame, aliases: DataFrame, buildings: DataFrame) -> DataFrame:

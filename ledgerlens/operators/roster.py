@@ -81,10 +81,6 @@ def alias_validation(aliases: DataFrame, buildings: DataFrame) -> DataFrame:
     )
 
 
-# Problems that make attribution fail rather than merely miss lines.
-FATAL_PROBLEMS = ("duplicate_program", "unknown_school", "duplicate_school")
-
-
 class AttributionInputError(ValueError):
     """The crosswalk or roster would attribute payments wrongly."""
 
@@ -93,11 +89,19 @@ def require_valid_attribution_inputs(aliases: DataFrame, buildings: DataFrame, s
     """Fail when a program is aliased twice, an alias names an unknown school,
     or two buildings share a cleaned name.
 
-    This is an action over the two dimension tables only; at most ``shown``
-    problem rows reach the driver, for the error message.
+    One small job over the two dimension tables: the duplicate checks share
+    one grouped union, and unknown schools come from an anti-join.  At most
+    ``shown`` problem rows reach the driver, for the error message.
     """
-    fatal = alias_validation(aliases, buildings).where(F.col("kind").isin(*FATAL_PROBLEMS))
-    problems = fatal.limit(shown).collect()
+    names = clean_school_names(buildings).select("school")
+    keyed = aliases.select(F.lit("duplicate_program").alias("kind"), F.col("program").alias("value")).unionByName(
+        names.select(F.lit("duplicate_school").alias("kind"), F.col("school").alias("value"))
+    )
+    duplicates = keyed.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+    unknown = aliases.join(names, "school", "left_anti").select(
+        F.lit("unknown_school").alias("kind"), F.col("school").alias("value"), F.lit(1).cast("bigint").alias("rows")
+    )
+    problems = duplicates.unionByName(unknown).limit(shown).collect()
     if problems:
         listed = "; ".join(f"{p.kind}: {p.value!r} ({p.rows} rows)" for p in problems)
         raise AttributionInputError(f"crosswalk or roster is inconsistent: {listed}")

@@ -57,12 +57,8 @@ class SpendingJob:
     def resolved(self) -> DataFrame:
         """Scoped lines with the attributed school, NULL where attribution misses."""
         self.validate()
-        dim = attribution.bounded_broadcast(
-            attribution.school_dimension(self.inputs.aliases, self.inputs.buildings).select(
-                "program", "school"
-            )
-        )
-        return self.scoped.join(dim, "program", "left")
+        dim = attribution.validated_dimension(self.inputs.aliases, self.inputs.buildings)
+        return self.scoped.join(dim.select("program", "school"), "program", "left")
 
     @cached_property
     def summary(self) -> DataFrame:
