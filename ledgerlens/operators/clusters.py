@@ -10,7 +10,7 @@ with no Python per row; only the k centres travel to the driver.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +44,14 @@ def spending_clusters(
     tol: float = 1e-6,
     seed: int = 7,
 ) -> DataFrame:
-    """Cluster id per school and its distance to the cluster centre."""
-    profiles, width = spending_profiles(normalized)
+    """Cluster id per school and its distance to the cluster centre.
+
+    The profiles are checkpointed to the session's checkpoint folder first, so
+    the k-means iterations and the final assignment read one small table
+    instead of re-running the attribution pipeline behind ``normalized``.
+    """
+    profiles, width = spending_profiles(normalized.checkpoint())
+    profiles = profiles.checkpoint()
     schools = profiles.count()
     if schools == 0 or width == 0:
         return profiles.select("school", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
@@ -57,6 +63,7 @@ def spending_clusters(
     centre_table = profiles.sparkSession.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(centres)], "prediction int, centre array<double>"
     )
+    # k centre rows: small by construction.
     with_centre = assigned.join(F.broadcast(centre_table), "prediction")
     features = F.col("_f")
     distance = F.sqrt(
@@ -66,8 +73,6 @@ def spending_clusters(
             lambda acc, x: acc + x,
         )
     )
-    from pyspark.ml.functions import vector_to_array
-
     return with_centre.withColumn("_f", vector_to_array("features")).select(
         "school", F.col("prediction").cast("int").alias("cluster"), distance.alias("distance")
     )
