@@ -12,7 +12,7 @@ import pytest
 
 from helpers import assert_same_rows
 
-MODULES = ["spending", "audits", "reporting", "publish", "matching"]
+MODULES = ["spending", "audits", "reporting", "publish", "matching", "insights"]
 
 
 def _cases():
