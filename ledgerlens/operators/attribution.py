@@ -44,16 +44,20 @@ def resolve_aliases(scoped: DataFrame, aliases: DataFrame, max_rows: int = MAX_B
 
 
 def validated_dimension(
-    aliases: DataFrame, buildings: DataFrame, max_rows: int = MAX_BROADCAST_ROWS
+    aliases: DataFrame,
+    buildings: DataFrame,
+    alias_rows: int | None = None,
+    max_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """The school dimension, marked for broadcast when provably small.
 
     Valid inputs (unique programs and cleaned names, every alias school on
-    the roster) give exactly one dimension row per alias, so counting the
-    alias table bounds the dimension without computing the join.
+    the roster) give exactly one dimension row per alias, so the alias row
+    count, as returned by ``require_valid_attribution_inputs``, bounds the
+    dimension.  Without it the alias table is counted here.
     """
     dim = school_dimension(aliases, buildings)
-    rows = aliases.limit(max_rows + 1).count()
+    rows = aliases.limit(max_rows + 1).count() if alias_rows is None else alias_rows
     return F.broadcast(dim) if rows <= max_rows else dim
 
 
@@ -61,6 +65,7 @@ def attribute_lines(
     scoped: DataFrame,
     aliases: DataFrame,
     buildings: DataFrame,
+    alias_rows: int | None = None,
     max_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Scoped lines that reach a school, with the school's roster record.
@@ -69,7 +74,8 @@ def attribute_lines(
     dropped.  Call ``require_valid_attribution_inputs`` first: a duplicated
     program or school name would repeat lines.
     """
-    return scoped.join(validated_dimension(aliases, buildings, max_rows), "program", "inner")
+    dim = validated_dimension(aliases, buildings, alias_rows, max_rows)
+    return scoped.join(dim, "program", "inner")
 
 
 def attributed_payments(payments: DataFrame, aliases: DataFrame, buildings: DataFrame) -> DataFrame:

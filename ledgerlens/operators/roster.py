@@ -85,26 +85,38 @@ class AttributionInputError(ValueError):
     """The crosswalk or roster would attribute payments wrongly."""
 
 
-def require_valid_attribution_inputs(aliases: DataFrame, buildings: DataFrame, shown: int = 20) -> None:
+def require_valid_attribution_inputs(aliases: DataFrame, buildings: DataFrame) -> int:
     """Fail when a program is aliased twice, an alias names an unknown school,
-    or two buildings share a cleaned name.
+    or two buildings share a cleaned name; return the crosswalk's row count.
 
-    One small job over the two dimension tables: the duplicate checks share
-    one grouped union, and unknown schools come from an anti-join.  At most
-    ``shown`` problem rows reach the driver, for the error message.
+    One small job over the two dimension tables returns a bounded summary:
+    per problem kind, how many values are affected and one example, plus the
+    number of alias rows.  With valid inputs the school dimension has exactly
+    one row per alias, so that count bounds what attribution broadcasts.
     """
     names = clean_school_names(buildings).select("school")
     keyed = aliases.select(F.lit("duplicate_program").alias("kind"), F.col("program").alias("value")).unionByName(
         names.select(F.lit("duplicate_school").alias("kind"), F.col("school").alias("value"))
     )
-    duplicates = keyed.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+    duplicates = keyed.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     unknown = aliases.join(names, "school", "left_anti").select(
-        F.lit("unknown_school").alias("kind"), F.col("school").alias("value"), F.lit(1).cast("bigint").alias("rows")
+        F.lit("unknown_school").alias("kind"), F.col("school").alias("value")
     )
-    problems = duplicates.unionByName(unknown).limit(shown).collect()
-    if problems:
-        listed = "; ".join(f"{p.kind}: {p.value!r} ({p.rows} rows)" for p in problems)
+    problems = (
+        duplicates.select("kind", "value")
+        .unionByName(unknown)
+        .groupBy("kind")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("example"))
+    )
+    size = aliases.agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("alias_rows").alias("kind"), "n", F.lit(None).cast("string").alias("example")
+    )
+    found = {r.kind: r for r in problems.unionByName(size).collect()}
+    issues = [r for kind, r in sorted(found.items()) if kind != "alias_rows"]
+    if issues:
+        listed = "; ".join(f"{r.kind}: {r.n} values, e.g. {r.example!r}" for r in issues)
         raise AttributionInputError(f"crosswalk or roster is inconsistent: {listed}")
+    return int(found["alias_rows"].n) if "alias_rows" in found else 0
 
 
 def require_unique_school_names(roster: DataFrame, shown: int = 20) -> None:

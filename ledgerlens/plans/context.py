@@ -26,10 +26,12 @@ class SpendingJob:
         self.inputs = SpendingInputs.load(spark, data_dir)
         self._validate = validate
         self._validated = False
+        self.alias_rows: int | None = None
 
     def validate(self) -> None:
+        """Check the crosswalk and roster once; remember the crosswalk size."""
         if self._validate and not self._validated:
-            roster.require_valid_attribution_inputs(self.inputs.aliases, self.inputs.buildings)
+            self.alias_rows = roster.require_valid_attribution_inputs(self.inputs.aliases, self.inputs.buildings)
             self._validated = True
 
     @cached_property
@@ -51,13 +53,15 @@ class SpendingJob:
     @cached_property
     def attributed(self) -> DataFrame:
         self.validate()
-        return attribution.attribute_lines(self.scoped, self.inputs.aliases, self.inputs.buildings)
+        return attribution.attribute_lines(
+            self.scoped, self.inputs.aliases, self.inputs.buildings, self.alias_rows
+        )
 
     @cached_property
     def resolved(self) -> DataFrame:
         """Scoped lines with the attributed school, NULL where attribution misses."""
         self.validate()
-        dim = attribution.validated_dimension(self.inputs.aliases, self.inputs.buildings)
+        dim = attribution.validated_dimension(self.inputs.aliases, self.inputs.buildings, self.alias_rows)
         return self.scoped.join(dim.select("program", "school"), "program", "left")
 
     @cached_property
