@@ -4,19 +4,21 @@ A school's category total is divided by the unweighted mean over the schools
 that have that category.  Categories are kept for charts only when enough
 schools share them and no school exceeds a multiple of the mean.
 
-Plan: one aggregate per category gives the school count, the exact sum and the
-extreme amounts; it is broadcast back to the (school, category) rows when it is
-small.  The outlier test is exact: for a positive sum S over n schools, a ratio
-exceeds r exactly when ``amount * n > r * S``, so only the largest amount of
-each category needs checking (the smallest one when S is negative).
+Plan: the (school, category) totals are shuffled once by category, and window
+aggregates over each category give the school count, the exact sum and the
+extreme amounts next to every row, with no join and no second pass.  A
+category's window holds one row per school that has it, however many payment
+lines the category has.  The outlier test is exact: for a positive sum S over
+n schools, a ratio exceeds r exactly when ``amount * n > r * S``, so only the
+largest amount of each category needs checking (the smallest one when S is
+negative).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.attribution import bounded_broadcast
 from ledgerlens.schemas import MAX_RATIO, MIN_SCHOOLS, MONEY_SUM
 
 
@@ -45,10 +47,16 @@ def category_means(categories: DataFrame) -> DataFrame:
 
 
 def _with_stats(categories: DataFrame) -> DataFrame:
-    stats = bounded_broadcast(_category_stats(categories))
-    # Null-safe join: NULL account_desc is a category of its own.
-    joined = categories.join(stats, categories["account_desc"].eqNullSafe(stats["account_desc"]))
-    return joined.drop(stats["account_desc"])
+    # NULL account_desc is a category of its own: window partitions group NULLs.
+    per_category = Window.partitionBy("account_desc")
+    return categories.select(
+        "*",
+        F.count(F.lit(1)).over(per_category).alias("schools"),
+        F.sum("amount").over(per_category).cast(MONEY_SUM).alias("_sum"),
+        F.max("amount").over(per_category).alias("_max"),
+        F.min("amount").over(per_category).alias("_min"),
+        F.count_if(F.col("amount").isNull() | (F.col("amount") != 0)).over(per_category).alias("_not_zero"),
+    )
 
 
 def _ratio() -> F.Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import dollars_text
 from ledgerlens.functions.names import display_name, encode_uri_component
-from ledgerlens.operators.attribution import bounded_broadcast
+from ledgerlens.operators.attribution import MAX_BROADCAST_ROWS, bounded_broadcast
 from ledgerlens.operators.ordering import with_position
 from ledgerlens.schemas import MONEY_SUM
 
@@ -66,46 +66,47 @@ def _lookup_name(c: F.Column) -> F.Column:
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
-def compare_school_pairs(requests: DataFrame, cards: DataFrame, summary: DataFrame) -> DataFrame:
+def compare_school_pairs(
+    requests: DataFrame,
+    summary: DataFrame,
+    lookup_rows: int | None = None,
+) -> DataFrame:
     """Each distinct request with both chosen schools' figures side by side.
 
-    The per-school lookup table is small and checked before it is broadcast,
-    so requests are never shuffled to meet it.
+    Names are matched against the schools' display names (as on their
+    cards).  The lookup has one row per school.  ``lookup_rows`` bounds
+    that (the roster size, say); when it is within the broadcast limit the
+    lookup is broadcast, so requests are never shuffled to meet it.  Without
+    a bound the lookup is counted first.
     """
-    lookup = (
-        cards.select("school", _lookup_name(F.col("display_name")).alias("_name"))
-        .join(summary.select("school", "per_student", "per_year"), "school")
+    lookup = summary.select(
+        "school", _lookup_name(display_name("school")).alias("_name"), "per_student", "per_year"
     )
     # Two display names could fold to one lookup name; keep the first school.
     first = Window.partitionBy("_name").orderBy("school")
-    lookup = bounded_broadcast(
-        lookup.withColumn("_rank", F.row_number().over(first)).where("_rank = 1").drop("_rank")
-    )
+    lookup = lookup.withColumn("_rank", F.row_number().over(first)).where("_rank = 1").drop("_rank")
+    if lookup_rows is None:
+        lookup = bounded_broadcast(lookup)
+    elif lookup_rows <= MAX_BROADCAST_ROWS:
+        lookup = F.broadcast(lookup)
     reqs = requests.dropDuplicates(["request_id"]).select(
         "request_id",
         _lookup_name(F.col("left_name")).alias("_left"),
         _lookup_name(F.col("right_name")).alias("_right"),
     )
-    left = lookup.select(
-        F.col("_name").alias("_left"),
-        F.col("school").alias("left_school"),
-        F.col("per_student").alias("left_per_student"),
-        F.col("per_year").alias("left_per_year"),
+    # The same lookup meets both names, so its broadcast is built once and reused.
+    left, right = lookup.alias("l"), lookup.alias("r")
+    paired = reqs.join(left, F.col("_left") == F.col("l._name"), "left").join(
+        right, F.col("_right") == F.col("r._name"), "left"
     )
-    right = lookup.select(
-        F.col("_name").alias("_right"),
-        F.col("school").alias("right_school"),
-        F.col("per_student").alias("right_per_student"),
-        F.col("per_year").alias("right_per_year"),
-    )
-    return reqs.join(left, "_left", "left").join(right, "_right", "left").select(
+    return paired.select(
         "request_id",
-        "left_school",
-        "right_school",
-        "left_per_student",
-        "right_per_student",
-        "left_per_year",
-        "right_per_year",
+        F.col("l.school").alias("left_school"),
+        F.col("r.school").alias("right_school"),
+        F.col("l.per_student").alias("left_per_student"),
+        F.col("r.per_student").alias("right_per_student"),
+        F.col("l.per_year").alias("left_per_year"),
+        F.col("r.per_year").alias("right_per_year"),
     )
 
 
@@ -115,8 +116,12 @@ def category_profiles(normalized: DataFrame) -> DataFrame:
 
 
 def spending_histories(yearly: DataFrame, normalized: DataFrame) -> DataFrame:
-    """Yearly costs of the schools that have a category chart."""
-    charted = bounded_broadcast(normalized.select("school").distinct())
+    """Yearly costs of the schools that have a category chart.
+
+    Both sides are per-school aggregates; adaptive execution broadcasts the
+    smaller one at run time.
+    """
+    charted = normalized.select("school").distinct()
     return yearly.join(charted, "school", "left_semi").select(
         "school", display_name("school").alias("slug"), "year", "cost"
     )

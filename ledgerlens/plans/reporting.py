@@ -50,9 +50,10 @@ def build_school_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_school_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     job = SpendingJob(spark, data_dir)
-    cards = reports.school_cards(job.summary)
     requests = read_table(spark, data_dir, "comparison_requests")
-    return reports.compare_school_pairs(requests, cards, job.summary)
+    # One summary row per school at most, so the building roster bounds it.
+    roster_rows = job.inputs.buildings.count()
+    return reports.compare_school_pairs(requests, job.summary, lookup_rows=roster_rows)
 
 
 COMPARE_SCHOOL_PAIRS_SQL = with_base(
