@@ -152,6 +152,35 @@ def busiest_other_school(attributed: DataFrame, first: str) -> DataFrame:
     )
 
 
+def compare_with_busiest(attributed: DataFrame, first: str, cutoff: int) -> DataFrame:
+    """Yearly costs of ``first`` and of the busiest other school, side by side.
+
+    One lazy plan: a single (school, year) aggregate gives both the yearly
+    costs and the line counts that pick the second school.  The pick is a
+    top-1 over per-school totals (one row), broadcast back by an equi-join,
+    so nothing is collected to the driver and the ledger is read once.
+    """
+    per_year = attributed.groupBy("school", "year").agg(
+        F.sum("amount").cast(MONEY_SUM).alias("cost"), F.count(F.lit(1)).alias("lines")
+    )
+    second = (
+        per_year.where(F.col("school") != first)
+        .groupBy("school")
+        .agg(F.sum("lines").alias("lines"))
+        .orderBy(F.col("lines").desc(), F.col("school").asc())
+        .limit(1)
+        .select(F.col("school").alias("_second"))
+    )
+    tagged = per_year.where(F.col("year") < cutoff).join(
+        F.broadcast(second), F.col("school") == F.col("_second"), "left"
+    )
+    kept = tagged.where((F.col("school") == first) | F.col("_second").isNotNull())
+    return kept.groupBy("year").agg(
+        F.sum(F.when(F.col("school") == first, F.col("cost"))).cast(MONEY_SUM).alias("first_cost"),
+        F.sum(F.when(F.col("_second").isNotNull(), F.col("cost"))).cast(MONEY_SUM).alias("second_cost"),
+    )
+
+
 def yearly_per_student(yearly: DataFrame, roster: DataFrame) -> DataFrame:
     """Yearly cost over the school's enrolment, as a double."""
     students = bounded_broadcast(roster.select("school", "students"))

@@ -97,10 +97,7 @@ WHERE school IN (SELECT school FROM normalized)
 def compare_school_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly costs of the reference school and the busiest other school."""
     job = SpendingJob(spark, data_dir)
-    # A one-row parameter lookup: the busiest other school's name.
-    busiest = reports.busiest_other_school(job.attributed, COMPARE_FIRST_SCHOOL).collect()
-    second = busiest[0].school if busiest else None
-    return reports.compare_years(job.yearly, COMPARE_FIRST_SCHOOL, second, COMPARE_CUTOFF_YEAR)
+    return reports.compare_with_busiest(job.attributed, COMPARE_FIRST_SCHOOL, COMPARE_CUTOFF_YEAR)
 
 
 COMPARE_SCHOOL_YEARS_SQL = with_base(

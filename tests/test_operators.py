@@ -153,3 +153,21 @@ def test_validation_rejects_bad_crosswalks(spark):
     unknown = aliases.unionByName(spark.createDataFrame([("Ash", "Ash School")], "program string, school string"))
     with pytest.raises(AttributionInputError, match="unknown_school"):
         require_valid_attribution_inputs(unknown, good)
+
+
+def test_compare_with_busiest_ties_and_missing_second(spark):
+    rows = [
+        ("First", 1, 2015, 1, "A", Decimal("10.00")),
+        ("First", 1, 2019, 1, "A", Decimal("99.00")),
+        ("Beta", 1, 2016, 1, "A", Decimal("2.00")),
+        ("Alpha", 1, 2015, 1, "A", Decimal("1.00")),
+        ("Alpha", 1, 2016, 1, "A", None),
+        ("Beta", 1, 2017, 1, "A", Decimal("3.00")),
+    ]
+    got = {r.year: (r.first_cost, r.second_cost) for r in
+           reports.compare_with_busiest(_attributed(spark, rows), "First", 2019).collect()}
+    # Alpha and Beta tie on two lines each; the smaller name wins.
+    assert got == {2015: (Decimal("10.00"), Decimal("1.00")), 2016: (None, None)}
+    alone = _attributed(spark, rows[:2])
+    got = {r.year: (r.first_cost, r.second_cost) for r in reports.compare_with_busiest(alone, "First", 2019).collect()}
+    assert got == {2015: (Decimal("10.00"), None)}
