@@ -133,7 +133,7 @@ def compare_years(yearly: DataFrame, first: str, second: str | None, cutoff: int
     A year appears when either school has a row; the other side is NULL.
     """
     chosen = [first] if second is None else [first, second]
-    kept = yearly.where((F.col("year") < cutoff) & F.col("school").isin(*chosen))
+    kept = select_schools(filter_before_year(yearly, cutoff), chosen)
     wide = kept.groupBy("year").agg(
         F.sum(F.when(F.col("school") == first, F.col("cost"))).cast(MONEY_SUM).alias("first_cost"),
         F.sum(F.when(F.col("school") == F.lit(second), F.col("cost"))).cast(MONEY_SUM).alias("second_cost"),
@@ -171,7 +171,7 @@ def compare_with_busiest(attributed: DataFrame, first: str, cutoff: int) -> Data
         .limit(1)
         .select(F.col("school").alias("_second"))
     )
-    tagged = per_year.where(F.col("year") < cutoff).join(
+    tagged = filter_before_year(per_year, cutoff).join(
         F.broadcast(second), F.col("school") == F.col("_second"), "left"
     )
     kept = tagged.where((F.col("school") == first) | F.col("_second").isNotNull())
@@ -248,5 +248,10 @@ def chart_rows(profiles: DataFrame, histories: DataFrame) -> DataFrame:
     return categories.unionByName(history)
 
 
+def filter_before_year(df: DataFrame, cutoff: int) -> DataFrame:
+    """Rows of years before ``cutoff``, to leave out a last, partial year."""
+    return df.where(F.col("year") < cutoff)
+
+
 def select_schools(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.where(F.col("school").isin(*names))
