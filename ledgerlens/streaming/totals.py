@@ -7,8 +7,10 @@ each line.  The job runs entirely on Spark's built-in operators:
 1. Each row is scoped and attributed on arrival (a stream-static join with the
    broadcast crosswalk-and-roster dimension) and stamped with its micro-batch
    time (``current_timestamp()`` is the batch time in a stream).
-2. A streaming aggregation by line key keeps the versions delivered for each
-   key in Spark's state store, spread over the cluster by line key.  In update
+2. Repeated rows are dropped on arrival (streaming deduplication on line key
+   and extract time), and a streaming aggregation by line key keeps the
+   distinct versions delivered for each key in Spark's state store, spread
+   over the cluster by line key.  In update
    mode each micro-batch emits only the keys that received rows.
 3. For each such key, the version counted before this batch is the newest
    among earlier arrivals, and the version to count now is the newest
@@ -63,9 +65,15 @@ def line_versions(rows: DataFrame, aliases: DataFrame, buildings: DataFrame) ->
 
 
 def line_histories(versions: DataFrame) -> DataFrame:
-    """Streaming state per line key: every version delivered so far."""
+    """Streaming state per line key: every distinct version delivered so far.
+
+    Repeated rows (same line key and extract time) are identical and count
+    once, so they are dropped on arrival.  A key's state then holds one entry
+    per extract that restated the line, however often a row is repeated.
+    """
     version = F.struct("ts", "arrived", "school", "year", "month", "cents", "valued")
-    return versions.groupBy(*LINE_KEY).agg(F.collect_list(version).alias("versions"))
+    distinct = versions.dropDuplicates([*LINE_KEY, "ts"])
+    return distinct.groupBy(*LINE_KEY).agg(F.collect_list(version).alias("versions"))
 
 
 def _change(v: Column, sign: int) -> Column:
