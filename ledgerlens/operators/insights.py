@@ -1,5 +1,5 @@
-"""Further spending checks: supplier dependence, restatement effects and
-unmatched spending over time."""
+"""Further spending checks: supplier dependence, what schools pay the same
+supplier, restatement effects and unmatched spending over time."""
 
 from __future__ import annotations
 
@@ -40,6 +40,41 @@ def vendor_concentration(attributed: DataFrame) -> DataFrame:
     )
 
 
+def vendor_category_spend(attributed: DataFrame) -> DataFrame:
+    """Per vendor and category: schools buying, lines, total and the top school.
+
+    Lets schools compare what they pay one supplier for one kind of purchase.
+    Per-school totals are aggregated first, so a vendor that serves every
+    school ships one partial row per school and map partition, never its lines.
+    The top school is the one with the largest total, the smallest name on a
+    tie, taken with one ``min`` over (negated total, school) instead of a
+    window.  Lines without a vendor or an amount are left out; a missing
+    category is a group of its own.
+    """
+    keys = ["vendor_name", "account_desc"]
+    per_school = (
+        attributed.where(F.col("vendor_name").isNotNull() & F.col("amount").isNotNull())
+        .groupBy(*keys, "school")
+        .agg(F.count(F.lit(1)).alias("_lines"), F.sum("amount").cast(MONEY_SUM).alias("_school_total"))
+    )
+    top = F.min(F.struct((-F.col("_school_total")).alias("neg"), F.col("school").alias("school")))
+    grouped = per_school.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("bigint").alias("schools"),
+        F.sum("_lines").cast("bigint").alias("payments"),
+        F.sum("_school_total").cast(MONEY_SUM).alias("total"),
+        top.alias("_top"),
+    )
+    return grouped.select(
+        *keys,
+        "schools",
+        "payments",
+        "total",
+        (F.col("total").cast("double") / F.col("schools")).alias("mean_per_school"),
+        F.col("_top.school").alias("top_school"),
+        (-F.col("_top.neg")).cast(MONEY_SUM).alias("top_school_total"),
+    )
+
+
 def restatement_impact(payments: DataFrame, attributed: DataFrame, version_col: str = "extracted_at") -> DataFrame:
     """Per school, how restated lines moved its total from first to current amounts.
 

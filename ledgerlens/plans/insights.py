@@ -30,6 +30,34 @@ FROM s JOIN t ON s.school = t.school AND t.rk = 1
 )
 
 
+def vendor_spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What schools spend with each vendor per category, to compare prices paid."""
+    return insights.vendor_category_spend(SpendingJob(spark, data_dir).attributed)
+
+
+VENDOR_SPEND_BY_CATEGORY_SQL = with_base(
+    """
+, ps AS (
+  SELECT vendor_name, account_desc, school, count(*) AS lines,
+         CAST(sum(amount) AS DECIMAL(28,2)) AS school_total
+  FROM attributed WHERE vendor_name IS NOT NULL AND amount IS NOT NULL
+  GROUP BY vendor_name, account_desc, school),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY vendor_name, account_desc ORDER BY school_total DESC, school) AS rk
+  FROM ps)
+SELECT vendor_name, account_desc, CAST(count(*) AS BIGINT) AS schools,
+       CAST(sum(lines) AS BIGINT) AS payments,
+       CAST(sum(school_total) AS DECIMAL(28,2)) AS total,
+       CAST(sum(school_total) AS DOUBLE) / count(*) AS mean_per_school,
+       max(CASE WHEN rk = 1 THEN school END) AS top_school,
+       CAST(max(CASE WHEN rk = 1 THEN school_total END) AS DECIMAL(28,2)) AS top_school_total
+FROM ranked
+GROUP BY vendor_name, account_desc
+"""
+)
+
+
 def restatement_impact_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much restated lines changed each school's total, first versus current amounts."""
     job = SpendingJob(spark, data_dir)

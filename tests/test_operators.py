@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import audit, peers, reports, rollups
+from ledgerlens.operators import audit, insights, peers, reports, rollups
 from ledgerlens.operators.ordering import with_position
 from ledgerlens.operators.roster import (
     AttributionInputError,
@@ -171,3 +171,27 @@ def test_compare_with_busiest_ties_and_missing_second(spark):
     alone = _attributed(spark, rows[:2])
     got = {r.year: (r.first_cost, r.second_cost) for r in reports.compare_with_busiest(alone, "First", 2019).collect()}
     assert got == {2015: (Decimal("10.00"), None)}
+
+
+def test_vendor_category_spend_ties_negatives_and_missing_values(spark):
+    rows = [
+        ("Oak", "Acme", "Paper", Decimal("5.00")),
+        ("Oak", "Acme", "Paper", Decimal("-1.00")),
+        ("Elm", "Acme", "Paper", Decimal("4.00")),
+        ("Ash", "Acme", "Paper", Decimal("3.00")),
+        ("Ash", "Acme", None, Decimal("2.00")),
+        ("Ash", "Acme", "Ink", None),
+        ("Ash", None, "Paper", Decimal("8.00")),
+        ("Oak", "Byte", "Ink", Decimal("-2.00")),
+    ]
+    ddl = "school string, vendor_name string, account_desc string, amount decimal(18,2)"
+    attributed = spark.createDataFrame(rows, ddl)
+    got = {(r.vendor_name, r.account_desc): r for r in insights.vendor_category_spend(attributed).collect()}
+    assert set(got) == {("Acme", "Paper"), ("Acme", None), ("Byte", "Ink")}
+    paper = got[("Acme", "Paper")]
+    # Oak and Elm both total 4.00; the smaller name is the top school.
+    assert (paper.schools, paper.payments, paper.total) == (3, 4, Decimal("11.00"))
+    assert (paper.top_school, paper.top_school_total) == ("Elm", Decimal("4.00"))
+    assert paper.mean_per_school == pytest.approx(11 / 3)
+    ink = got[("Byte", "Ink")]
+    assert (ink.top_school, ink.top_school_total, ink.total) == ("Oak", Decimal("-2.00"), Decimal("-2.00"))
