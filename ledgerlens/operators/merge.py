@@ -1,8 +1,10 @@
 """Upserts: apply a batch of keyed rows to a table, newest version winning.
 
-A merge is a full outer join of the current table and the winning update per
-key: one shuffle on the key for each side, or none for the updates when they
-are small enough to broadcast.  The result is a complete new table version;
+A merge keeps the current rows whose key has no update (an anti-join on the
+key) and adds the updates.  When the update keys are provably few, they are
+broadcast and the current table streams through a map-side anti-join with no
+shuffle, so a merge costs one scan and one write of the table; otherwise both
+sides shuffle on the key.  The result is a complete new table version;
 applying the same batch again produces the same table.
 """
 
@@ -13,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.attribution import MAX_BROADCAST_ROWS, bounded_broadcast
+
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first row in ``order`` (put the newest first)."""
@@ -20,10 +24,15 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
-def upsert(current: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(
+    current: DataFrame, updates: DataFrame, key: Sequence[str], max_broadcast_keys: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Rows of ``updates`` replace rows of ``current`` with the same key.
 
-    Both inputs must hold at most one row per key and the same columns.
+    Both inputs must hold at most one row per key and the same columns.  The
+    update keys are broadcast when a bounded count shows at most
+    ``max_broadcast_keys`` of them, so the current table is never shuffled.
     """
-    kept = current.join(updates.select(*key), list(key), "left_anti")
+    keys = bounded_broadcast(updates.select(*key), max_broadcast_keys)
+    kept = current.join(keys, list(key), "left_anti")
     return kept.unionByName(updates)

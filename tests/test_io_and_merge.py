@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import rankings
+from ledgerlens.operators import merge, rankings
 from ledgerlens.plans import ingest, publish
 from ledgerlens.plans.context import SpendingJob
 from ledgerlens.session import new_run_dir
@@ -122,3 +122,21 @@ def test_scan_prunes_ledger_columns(spark, data_root):
     plan = yearly_costs(job.attributed)._jdf.queryExecution().executedPlan().toString()
     read_schema = [line for line in plan.splitlines() if "payments" in line and "ReadSchema" in line]
     assert read_schema and all("vendor_name" not in line and "entered" not in line for line in read_schema)
+
+
+def test_upsert_same_rows_with_broadcast_keys_and_shuffle_join(spark):
+    current = spark.createDataFrame(
+        [("a", 1, "old"), ("b", 1, "keep"), (None, 1, "null key"), ("c", None, "null part")],
+        "k string, n int, v string",
+    )
+    updates = spark.createDataFrame(
+        [("a", 1, "new"), ("d", 2, "added"), (None, 1, "null update")], "k string, n int, v string"
+    )
+    expected = sorted(
+        [("a", 1, "new"), ("b", 1, "keep"), (None, 1, "null key"), ("c", None, "null part"),
+         ("d", 2, "added"), (None, 1, "null update")],
+        key=repr,
+    )
+    for bound in (100, 0):
+        merged = merge.upsert(current, updates, ["k", "n"], max_broadcast_keys=bound)
+        assert sorted((tuple(r) for r in merged.collect()), key=repr) == expected
