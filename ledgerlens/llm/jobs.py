@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, packing, sharding, simhash
+from ledgerlens.llm import bpe, language, packing, repetition, sharding, simhash
 from ledgerlens.sources.tables import read_table
 
 
@@ -52,3 +52,27 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def id_remainder(parts: int) -> F.Column:
+    """A fixed, even split of documents by the checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, from a model that has not seen a fifth of them."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", id_remainder(5) == 0)
+    model = language.train(docs.where(~F.col("held_out")))
+    return docs.select("doc_id", "held_out", language.language(spark, "text", model).alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition counts of every document and whether it passes."""
+    docs = read_table(spark, data_dir, "documents")
+    measured = docs.select("doc_id", repetition.repetition("text", window=5).alias("found"))
+    failed = (F.col("found.n_words") < 10) | (100 * F.col("found.n_repeat_words") > 20 * F.col("found.n_words"))
+    return measured.withColumn("base_failed", failed).select(
+        "doc_id", "found.n_words", "found.word_chars", "found.n_symbols", "found.n_dup_lines", "found.n_repeat_words", "base_failed",
+        (~F.col("base_failed") & ~repetition.too_repetitive(F.col("found"), max_covered=0.2, max_longest=200)).alias("kept"),
+        "found.longest_repeat",
+    )
