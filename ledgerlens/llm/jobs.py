@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, language, packing, repetition, sharding, simhash
+from ledgerlens.llm import bpe, language, packing, repetition, sharding, simhash, substrings
 from ledgerlens.sources.tables import read_table
 
 
@@ -76,3 +76,12 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         (~F.col("base_failed") & ~repetition.too_repetitive(F.col("found"), max_covered=0.2, max_longest=200)).alias("kept"),
         "found.longest_repeat",
     )
+
+
+def repeated_substrings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur twice."""
+    cut = substrings.without_repeats(read_table(spark, data_dir, "documents"), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
