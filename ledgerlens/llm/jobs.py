@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, language, packing, repetition, sharding, simhash, substrings
+from ledgerlens.llm import bpe, language, packing, repetition, sharding, simhash, substrings, toxicity
 from ledgerlens.sources.tables import read_table
 
 
@@ -85,3 +85,16 @@ def repeated_substrings_removed(spark: SparkSession, data_dir: str) -> DataFrame
     return cut.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def toxicity_network(spark: SparkSession, data_dir: str) -> toxicity.Network | None:
+    """A network trained on labelled documents, without the third that is held out."""
+    docs = read_table(spark, data_dir, "documents").where(id_remainder(3) != 1).select("doc_id", "text")
+    return toxicity.train(docs.join(read_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", (id_remainder(3) == 1).alias("held_out"), toxicity.toxicity(spark, "text", toxicity_network(spark, data_dir)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
