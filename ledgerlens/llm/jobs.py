@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, language, packing, repetition, sharding, simhash, substrings, toxicity
+from ledgerlens.llm import bpe, contamination, language, packing, repetition, secrets, sharding, simhash, substrings, toxicity
 from ledgerlens.sources.tables import read_table
 
 
@@ -98,3 +98,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = docs.select("doc_id", (id_remainder(3) == 1).alias("held_out"), toxicity.toxicity(spark, "text", toxicity_network(spark, data_dir)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts by pattern, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", secrets.credentials(spark, "text", secrets.learn_formats(docs)).alias("found"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda *kinds: F.filter("found", lambda s: s["kind"].isin(*kinds))
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS[:3]),
+        F.sha2(listed(of_kind(*secrets.KINDS[:3])).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it holds."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    found = docs.select("doc_id", contamination.item_matches(spark, "text", items).alias("found"))
+    return found.select("doc_id", F.explode("found").alias("m")).select("doc_id", "m.*")
