@@ -16,13 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match.  Alternatives, in order: a closed quoted field that ends
+# One field per match, each after a comma; the line gets one in front, so that an
+# empty first field is matched like any other.  Alternatives, in order: a closed quoted field that ends
 # at a comma or the end of the line (group 1); a quoted field left open to the
 # end of the line (group 2); a plain field (group 3).  The first two groups
 # include their quotes, so a non-empty group tells which alternative matched.
 # Possessive quantifiers keep the JVM regex engine from deep backtracking.
 _FIELD = (
-    r'(?:^|,)(?:("(?:[^"]++|"")*+")(?=,|\z)|("(?:[^"]++|"")*+)\z|([^,]*+))'
+    r',(?:("(?:[^"]++|"")*+")(?=,|\z)|("(?:[^"]++|"")*+)\z|([^,]*+))'
 )
 
 
@@ -32,7 +33,7 @@ def _col(c: Column | str) -> Column:
 
 def split_csv_fields(line: Column | str) -> Column:
     """``array<string>`` of the unquoted fields of a CSV line."""
-    line = _col(line)
+    line = F.concat(F.lit(","), _col(line))
     closed = F.regexp_extract_all(line, F.lit(_FIELD), 1)
     opened = F.regexp_extract_all(line, F.lit(_FIELD), 2)
     plain = F.regexp_extract_all(line, F.lit(_FIELD), 3)

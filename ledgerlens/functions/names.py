@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.schemas import NAME_ENDINGS, NAME_SUFFIX
 
 # Characters at or below U+0020: space, tab and the other control characters.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,7 +28,7 @@ def strip_control(c: Column | str) -> Column:
 
 def has_edge_control(c: Column | str) -> Column:
     """True when the value starts or ends with a character at or below U+0020."""
-    return _col(c).rlike(r"^[\x00-\x20]|[\x00-\x20]$")
+    return _col(c).rlike(r"^[\x00-\x20]|[\x00-\x20]\z")
 
 
 def clean_school_name(

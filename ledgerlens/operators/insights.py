@@ -16,21 +16,21 @@ def vendor_concentration(attributed: DataFrame) -> DataFrame:
     Vendor totals are aggregated first (partial aggregation), so a school's
     lines never meet in one task; the top vendor is a ``row_number() = 1``
     over the per-vendor totals, which Spark limits per partition before the
-    shuffle.  Lines without a vendor or an amount are left out; the share is
-    NULL when the school's vendor total is not positive.
+    shuffle.  The total includes lines without a vendor; schools with no vendor
+    at all are left out, and the share is NULL when the total is not positive.
     """
     per_vendor = (
-        attributed.where(F.col("vendor_name").isNotNull() & F.col("amount").isNotNull())
+        attributed.where(F.col("amount").isNotNull())
         .groupBy("school", "vendor_name")
         .agg(F.sum("amount").cast(MONEY_SUM).alias("vendor_total"))
     )
     per_school = per_vendor.groupBy("school").agg(
-        F.count(F.lit(1)).cast("bigint").alias("vendors"),
+        F.count("vendor_name").cast("bigint").alias("vendors"),
         F.sum("vendor_total").cast(MONEY_SUM).alias("total"),
     )
     order = Window.partitionBy("school").orderBy(F.col("vendor_total").desc(), F.col("vendor_name").asc())
     top = (
-        per_vendor.withColumn("_rank", F.row_number().over(order))
+        per_vendor.where(F.col("vendor_name").isNotNull()).withColumn("_rank", F.row_number().over(order))
         .where(F.col("_rank") == 1)
         .select("school", F.col("vendor_name").alias("top_vendor"), F.col("vendor_total").alias("top_total"))
     )

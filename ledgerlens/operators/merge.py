@@ -29,10 +29,12 @@ def upsert(
 ) -> DataFrame:
     """Rows of ``updates`` replace rows of ``current`` with the same key.
 
-    Both inputs must hold at most one row per key and the same columns.  The
+    Both inputs must hold at most one row per key and the same columns.  A NULL
+    in a key matches a NULL, so applying the same updates again changes nothing.  The
     update keys are broadcast when a bounded count shows at most
     ``max_broadcast_keys`` of them, so the current table is never shuffled.
     """
-    keys = bounded_broadcast(updates.select(*key), max_broadcast_keys)
-    kept = current.join(keys, list(key), "left_anti")
+    keys = bounded_broadcast(updates.select(*(F.col(k).alias(f"_key_{k}") for k in key)), max_broadcast_keys)
+    same = [current[k].eqNullSafe(keys[f"_key_{k}"]) for k in key]
+    kept = current.join(keys, same, "left_anti")
     return kept.unionByName(updates)

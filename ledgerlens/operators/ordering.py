@@ -2,8 +2,10 @@
 
 ``row_number()`` over a window with no partitioning moves every row into a
 single task.  ``with_position`` instead sorts with a range-partitioned shuffle,
-counts the rows of each sorted partition, and adds each partition's running
-offset, so the work stays spread over the cluster whatever the row count.
+writes the sorted rows once, counts those of each partition, and adds each
+partition's running offset, so the work stays spread over the cluster whatever
+the row count.  Rows and offsets come from the same written copy: sorting twice
+could cut the partitions in different places.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.tables import written
+
 
 def with_position(
     df: DataFrame,
@@ -27,10 +31,12 @@ def with_position(
     partition consecutively after the partition index, so a partition's first
     id and row count are enough to turn ids into positions.
     """
-    tagged = (
+    tagged = written(
+        df.sparkSession,
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row_id", F.monotonically_increasing_id())
+        .withColumn("_row_id", F.monotonically_increasing_id()),
+        "positions",
     )
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

@@ -18,11 +18,12 @@ SCHOOL_VENDOR_CONCENTRATION_SQL = with_base(
     """
 , v AS (
   SELECT school, vendor_name, CAST(sum(amount) AS DECIMAL(28,2)) AS vendor_total
-  FROM attributed WHERE vendor_name IS NOT NULL AND amount IS NOT NULL GROUP BY school, vendor_name),
-s AS (SELECT school, CAST(count(*) AS BIGINT) AS vendors, CAST(sum(vendor_total) AS DECIMAL(28,2)) AS total
+  FROM attributed WHERE amount IS NOT NULL GROUP BY school, vendor_name),
+s AS (SELECT school, CAST(count(vendor_name) AS BIGINT) AS vendors, CAST(sum(vendor_total) AS DECIMAL(28,2)) AS total
       FROM v GROUP BY school),
 t AS (SELECT school, vendor_name AS top_vendor, vendor_total AS top_total,
-             row_number() OVER (PARTITION BY school ORDER BY vendor_total DESC, vendor_name) AS rk FROM v)
+             row_number() OVER (PARTITION BY school ORDER BY vendor_total DESC, vendor_name) AS rk FROM v
+      WHERE vendor_name IS NOT NULL)
 SELECT s.school, s.vendors, s.total, t.top_vendor, t.top_total,
        CASE WHEN s.total > 0 THEN CAST(t.top_total AS DOUBLE) / CAST(s.total AS DOUBLE) END AS top_share
 FROM s JOIN t ON s.school = t.school AND t.rk = 1

@@ -76,7 +76,7 @@ def read_output(spark: SparkSession, version: str, name: str) -> DataFrame:
 
 def output_counts(spark: SparkSession, version: str) -> DataFrame:
     """One row per published output with its row count, read from the files."""
-    counts = [(name, spark.read.options(**results.CSV_OPTIONS).csv(f"{version}/{name}").count()) for name in CSV_OUTPUTS]
+    counts = [(name, spark.read.options(**results.RESULT_OPTIONS).csv(f"{version}/{name}").count()) for name in CSV_OUTPUTS]
     counts += [(name, spark.read.text(f"{version}/{name}").count()) for name in JSON_OUTPUTS]
     return spark.createDataFrame(counts, "output string, rows bigint")
 
@@ -113,7 +113,7 @@ def write_charts(charts: DataFrame, path: str) -> None:
     (
         charts.repartition("slug", "chart")
         .write.partitionBy("slug", "chart")
-        .options(**results.CSV_OPTIONS)
+        .options(**results.RESULT_OPTIONS)
         .csv(path)
     )
 

@@ -25,9 +25,9 @@ LEDGER_WIDTH = len(LEDGER_COLUMNS)
 VENDOR_POSITION = 10
 TAIL_WIDTH = 6
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_MONEY = r"^\$?[+-]?(?:[0-9]+(?:\.[0-9]{1,2})?|\.[0-9]{1,2})$"
-_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_MONEY = r"^\$?[+-]?(?:[0-9]+(?:\.[0-9]{1,2})?|\.[0-9]{1,2})\z"
+_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

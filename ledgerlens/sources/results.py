@@ -22,11 +22,14 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Result tables also tell missing from empty text, and hold values with line breaks.
+RESULT_OPTIONS = CSV_OPTIONS | {"nullValue": "\\N", "multiLine": "true"}
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as CSV with a header line; ``single_file`` for small tables."""
     out = df.repartition(1) if single_file else df
-    out.write.options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    out.write.options(**RESULT_OPTIONS).csv(path)
 
 
 def read_result_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -35,7 +38,7 @@ def read_result_csv(spark: SparkSession, path: str) -> DataFrame:
     Type inference costs one extra pass; result tables are small.
     """
     return (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**RESULT_OPTIONS)
         .option("inferSchema", "true")
         .option("mode", "FAILFAST")
         .csv(path)
@@ -44,7 +47,7 @@ def read_result_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_with_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read written CSV output by header with known column types."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**RESULT_OPTIONS).option("mode", "FAILFAST").csv(path)
 
 
 def scan_ledger_csv(spark: SparkSession, path: str) -> DataFrame:

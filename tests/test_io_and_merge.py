@@ -133,7 +133,7 @@ def test_upsert_same_rows_with_broadcast_keys_and_shuffle_join(spark):
         [("a", 1, "new"), ("d", 2, "added"), (None, 1, "null update")], "k string, n int, v string"
     )
     expected = sorted(
-        [("a", 1, "new"), ("b", 1, "keep"), (None, 1, "null key"), ("c", None, "null part"),
+        [("a", 1, "new"), ("b", 1, "keep"), ("c", None, "null part"),
          ("d", 2, "added"), (None, 1, "null update")],
         key=repr,
     )
