@@ -25,7 +25,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: White space of which a space is neither the first nor the last sign joins up across spaces.
 LOOSE_SPACE = regex.compile(r"\s \s")
 #: Words, and pairs of tokens, whose result a worker process keeps; beyond it the store starts anew.
-MAX_KEPT = 600_000
+MAX_KEPT = 250_000
 
 ENCODED = "ids array<int>, decoded string"
 
@@ -60,7 +60,7 @@ class BytePairCodec:
             self._endings.add_word(token.decode("latin-1"), (len(token), i))
         self._endings.make_automaton()
         self._special_split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self._beside: dict[tuple[int, int], bool] = {}
+        self._beside: dict[int, bool] = {}
         self._kept: dict[str, bytes] = {}
 
     @classmethod
@@ -84,9 +84,12 @@ class BytePairCodec:
 
     def _stay_apart(self, left: int, right: int) -> bool:
         a, b = self._bytes[left], self._bytes[right]
+        if a + b in self._ids:  # merging makes one token of these bytes
+            self._beside[left << 32 | right] = False
+            return False
         if len(self._beside) > MAX_KEPT:
             self._beside = {}
-        answer = self._beside[left, right] = self.merged(a + b) == [a, b]
+        answer = self._beside[left << 32 | right] = self.merged(a + b) == [a, b]
         return answer
 
     def piece_ids(self, piece: bytes) -> list[int]:
@@ -100,9 +103,8 @@ class BytePairCodec:
             if length[end + 1] or start and not length[start]:
                 continue
             if start:
-                pair = last[start], token
-                known = self._beside.get(pair)
-                if not (self._stay_apart(*pair) if known is None else known):
+                known = self._beside.get(last[start] << 32 | token)
+                if not (self._stay_apart(last[start], token) if known is None else known):
                     continue
             last[end + 1], length[end + 1] = token, size
         found, at = [], len(piece)
@@ -154,6 +156,6 @@ def encoded(spark: SparkSession, text: Column | str, tokenizer_json: str) -> Col
         codec = BytePairCodec.cached(shared.value)
         for texts in batches:
             ids = [codec.encode(t or "") for t in texts]
-            yield pd.DataFrame({"ids": [x.astype(np.int32) for x in ids], "decoded": [codec.decode(x) for x in ids]})
+            yield pd.DataFrame({"ids": [x.view(np.int32) for x in ids], "decoded": [codec.decode(x) for x in ids]})
 
     return run.asNondeterministic()(text)

@@ -1,18 +1,24 @@
-"""Tables written to the shared folder and read back."""
+"""Written tables and bounded samples."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerlens.session import new_run_dir
+from ledgerlens.sources.tables import written
 
+__all__ = ["text_sample", "written"]
 
-def written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` as Parquet in the shared folder and return it as read back.
 
-    Later steps then start from files that outlive any executor instead of
-    repeating the work above them.
+def text_sample(rows: DataFrame, max_rows: int) -> pd.DataFrame:
+    """The rows whose texts hash lowest, ``max_rows`` at most, in that order.
+
+    Only hashes are ranked, so no task sends texts that are not chosen.
     """
-    path = new_run_dir(spark, job)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    hashed = rows.withColumn("text_hash", F.xxhash64("text"))
+    last = hashed.select("text_hash").distinct().orderBy("text_hash").limit(max_rows).agg(F.max("text_hash")).first()[0]
+    if last is None:
+        return rows.limit(0).toPandas()
+    chosen = hashed.where(F.col("text_hash") <= last).dropDuplicates(["text_hash"]).toPandas()
+    return chosen.sort_values("text_hash", ignore_index=True).drop(columns="text_hash")

@@ -24,6 +24,7 @@ equal; a mismatch of the second is a collision of the first.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 
@@ -86,29 +87,29 @@ class PrefixHashes:
         return first.view(np.int64), (self._hash(1, start, end) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def anchors(hashes: PrefixHashes, suffixes: int, reach: int, core: int) -> np.ndarray:
-    """Positions of the least core, the leftmost of equals, in the string of each suffix."""
+def anchors(hashes: PrefixHashes, first: int, suffixes: int, reach: int, core: int) -> np.ndarray:
+    """Positions of the least core, the leftmost of equals, in the strings of the suffixes from ``first`` on."""
     width, place = reach + 1, np.uint64((1 << 20) - 1)
-    cores = hashes.rolling(core)[: suffixes + reach]
+    cores = hashes.rolling(core)[first : first + suffixes + reach]
     cores = cores & ~place | np.arange(len(cores), dtype=np.uint64)
     blocks = np.append(cores, np.full(-len(cores) % width, ~np.uint64(0))).reshape(-1, width)
     forward = np.minimum.accumulate(blocks, axis=1).reshape(-1)
     backward = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].reshape(-1)
     least = np.minimum(backward[:suffixes], forward[reach : reach + suffixes]) & place
-    return np.unique(least[np.append(True, least[1:] != least[:-1])]).astype(np.int64)
+    return np.unique(least[np.append(True, least[1:] != least[:-1])]).astype(np.int64) + first
 
 
 def _range_hashes(hashes: PrefixHashes, zero: np.ndarray, offset: np.ndarray, low: np.ndarray, high: np.ndarray, end: np.ndarray, length: int, start: np.ndarray) -> dict:
     """Hashes for suffixes ``zero + low`` to ``zero + high``; ``offset`` turns positions into the text's own.
 
-    ``start`` and ``end`` bound the bytes at hand; a stretch beyond them has no hash.
+    ``start`` and ``end`` bound the bytes at hand; a stretch beyond them counts as starting at -1.
     """
     c1, c2 = hashes.pairs(zero + high, zero + low + length)
     fits = (zero + low >= start) & (zero + high + length <= end)
     w1, w2 = hashes.pairs(np.where(fits, zero + low, 0), np.where(fits, zero + high + length, 0))
     return {
         "c1": c1, "c2": c2, "c_start": zero + high + offset,
-        "w1": pd.array(np.where(fits, w1, 0), "Int64"), "w2": w2, "w_start": pd.Series(zero + low + offset).where(fits).astype("Int64"),
+        "w1": w1, "w2": w2, "w_start": np.where(fits, zero + low + offset, -1),
     }
 
 
@@ -117,17 +118,20 @@ def _anchor_ranges(texts: DataFrame, length: int, core: int) -> DataFrame:
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            found: dict[str, list[np.ndarray]] = defaultdict(list)
             for t1, t2, text in zip(batch["t1"], batch["t2"], batch["text"], strict=True):
                 data = text.encode()
                 for first in range(0, len(data) - length + 1, PIECE):
                     begin = max(0, first - reach)
                     piece = data[begin : first + PIECE + reach + length]
-                    hashes = PrefixHashes(piece[first - begin :])
-                    at = anchors(hashes, min(PIECE, len(data) - length + 1 - first), reach, core) + first - begin
+                    hashes = PrefixHashes(piece)
+                    at = anchors(hashes, first - begin, min(PIECE, len(data) - length + 1 - first), reach, core)
                     ones = np.ones(len(at), np.int64)
-                    zero = at - reach
-                    found = _range_hashes(PrefixHashes(piece), zero, ones * begin, 0 * ones, reach * ones, len(piece), length, 0)
-                    yield pd.DataFrame({"t1": t1, "t2": t2, "anchor": at + begin, "low": 0, "high": reach, "many": False} | found)
+                    columns = _range_hashes(hashes, at - reach, ones * begin, 0 * ones, reach * ones, len(piece), length, 0)
+                    for name, values in ({"t1": ones * t1, "t2": ones * t2, "anchor": at + begin} | columns).items():
+                        found[name].append(values)
+            if found:
+                yield pd.DataFrame({name: np.concatenate(parts) for name, parts in found.items()} | {"low": 0, "high": reach, "many": False})
 
     return texts.mapInPandas(find, POSITIONS + HASHES)
 
@@ -137,7 +141,7 @@ def _repeated(ranges: DataFrame, kind: str) -> DataFrame:
     place = F.xxhash64(*TEXT_KEY, f"{kind}_start")
     keys = [f"{kind}1", f"{kind}2"]
     return (
-        ranges.where(F.col(f"{kind}_start").isNotNull()).groupBy(*keys)
+        ranges.where(F.col(f"{kind}_start") >= 0).groupBy(*keys)
         .agg(F.min(place).alias("p"), F.max(place).alias("q"), F.max("many").alias("many")).where("p <> q or many").select(*keys)
     )
 
