@@ -26,6 +26,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 LOOSE_SPACE = regex.compile(r"\s \s")
 #: Words, and pairs of tokens, whose result a worker process keeps; beyond it the store starts anew.
 MAX_KEPT = 250_000
+#: Texts whose results are sent back together.
+TEXTS_AT_ONCE = 256
 
 ENCODED = "ids array<int>, decoded string"
 
@@ -155,7 +157,8 @@ def encoded(spark: SparkSession, text: Column | str, tokenizer_json: str) -> Col
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = BytePairCodec.cached(shared.value)
         for texts in batches:
-            ids = [codec.encode(t or "") for t in texts]
-            yield pd.DataFrame({"ids": [x.view(np.int32) for x in ids], "decoded": [codec.decode(x) for x in ids]})
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                ids = [codec.encode(t or "") for t in texts.iloc[at : at + TEXTS_AT_ONCE]]
+                yield pd.DataFrame({"ids": [x.view(np.int32) for x in ids], "decoded": [codec.decode(x) for x in ids]})
 
     return run.asNondeterministic()(text)
