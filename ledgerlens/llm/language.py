@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import text_sample
+from ledgerlens.llm.storage import fitted
 
 #: Labelled rows that the classifier is fitted on at most, drawn by a hash of their text.
 MAX_TRAINING_ROWS = 4000
@@ -123,8 +123,7 @@ def fit(
 def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel | None:
     """Fit on up to ``max_rows`` rows (text, lang), those first by a hash; None if no row has both."""
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sample = text_sample(rows, max_rows)
-    return fit(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None
+    return fitted(rows, max_rows, lambda sample: fit(sample["text"].tolist(), sample["lang"].tolist()))
 
 
 def language(spark: SparkSession, text: Column | str, model: LanguageModel | None) -> Column:

@@ -1,24 +1,35 @@
-"""Written tables and bounded samples."""
+"""Written tables and models fitted on bounded samples."""
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.tables import written
 
-__all__ = ["text_sample", "written"]
+__all__ = ["fitted", "written"]
 
 
-def text_sample(rows: DataFrame, max_rows: int) -> pd.DataFrame:
-    """The rows whose texts hash lowest, ``max_rows`` at most, in that order.
+def fitted(rows: DataFrame, max_rows: int, fit: Callable[[pd.DataFrame], Any]) -> Any:
+    """What ``fit`` makes of the rows whose texts hash lowest, ``max_rows`` at most; None without rows.
 
-    Only hashes are ranked, so no task sends texts that are not chosen.
+    Only hashes are ranked, so no task sends texts that are not chosen.  The
+    model is fitted in one task: texts never reach the driver, a lost executor
+    costs one fit, and numerical libraries keep to the cores of that task.
     """
     hashed = rows.withColumn("text_hash", F.xxhash64("text"))
     last = hashed.select("text_hash").distinct().orderBy("text_hash").limit(max_rows).agg(F.max("text_hash")).first()[0]
     if last is None:
-        return rows.limit(0).toPandas()
-    chosen = hashed.where(F.col("text_hash") <= last).dropDuplicates(["text_hash"]).toPandas()
-    return chosen.sort_values("text_hash", ignore_index=True).drop(columns="text_hash")
+        return None
+    chosen = hashed.where(F.col("text_hash") <= last).dropDuplicates(["text_hash"])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sample = pd.concat(batches, ignore_index=True).drop(columns="text_hash")
+        yield pd.DataFrame({"model": [pickle.dumps(fit(sample))]})
+
+    return pickle.loads(chosen.coalesce(1).sortWithinPartitions("text_hash").mapInPandas(run, "model binary").first()[0])

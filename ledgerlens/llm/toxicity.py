@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import text_sample
+from ledgerlens.llm.storage import fitted
 
 #: Labelled rows that the network is fitted on at most, drawn by a hash of their text.
 MAX_TRAINING_ROWS = 4000
@@ -239,8 +239,7 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 0, rate: float = 0.05,
 def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Network | None:
     """Fit on up to ``max_rows`` rows (text, toxic), those first by a hash; None if no row has both."""
     rows = labelled.where("text is not null and toxic is not null").select("text", "toxic")
-    sample = text_sample(rows, max_rows)
-    return fit(sample["text"].tolist(), sample["toxic"].to_numpy(np.int64)) if len(sample) else None
+    return fitted(rows, max_rows, lambda sample: fit(sample["text"].tolist(), sample["toxic"].to_numpy(np.int64)))
 
 
 def toxicity(spark: SparkSession, text: Column | str, network: Network | None) -> Column:
