@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ledger import current_ledger, department_lines, scope_school_lines
 from ledgerlens.operators.roster import clean_roster
 from ledgerlens.schemas import LINE_KEY
 
@@ -78,11 +77,6 @@ def attribute_lines(
     return scoped.join(dim, "program", "inner")
 
 
-def attributed_payments(payments: DataFrame, aliases: DataFrame, buildings: DataFrame) -> DataFrame:
-    """The attributed ledger: current, scoped, attributed lines."""
-    return attribute_lines(scope_school_lines(current_ledger(payments)), aliases, buildings)
-
-
 ATTRIBUTED_COLUMNS = [
     *LINE_KEY,
     "year",
@@ -156,8 +150,3 @@ def unmatched_program_spend(scoped: DataFrame, aliases: DataFrame, buildings: Da
         F.col("payments").cast("bigint"),
         F.col("total").cast("decimal(28,2)"),
     )
-
-
-def school_department_current(payments: DataFrame) -> DataFrame:
-    """Current lines of the school department, no program filter."""
-    return department_lines(current_ledger(payments))

@@ -6,8 +6,6 @@ ledger; joins between them are broadcast when their size is checked small.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,31 +125,6 @@ def spending_histories(yearly: DataFrame, normalized: DataFrame) -> DataFrame:
     )
 
 
-def compare_years(yearly: DataFrame, first: str, second: str | None, cutoff: int) -> DataFrame:
-    """Yearly costs of two schools side by side, years before ``cutoff``.
-
-    A year appears when either school has a row; the other side is NULL.
-    """
-    chosen = [first] if second is None else [first, second]
-    kept = select_schools(filter_before_year(yearly, cutoff), chosen)
-    wide = kept.groupBy("year").agg(
-        F.sum(F.when(F.col("school") == first, F.col("cost"))).cast(MONEY_SUM).alias("first_cost"),
-        F.sum(F.when(F.col("school") == F.lit(second), F.col("cost"))).cast(MONEY_SUM).alias("second_cost"),
-    )
-    return wide
-
-
-def busiest_other_school(attributed: DataFrame, first: str) -> DataFrame:
-    """The school other than ``first`` with the most attributed lines (ties: smallest name)."""
-    return (
-        attributed.where(F.col("school") != first)
-        .groupBy("school")
-        .agg(F.count(F.lit(1)).alias("lines"))
-        .orderBy(F.col("lines").desc(), F.col("school").asc())
-        .limit(1)
-    )
-
-
 def compare_with_busiest(attributed: DataFrame, first: str, cutoff: int) -> DataFrame:
     """Yearly costs of ``first`` and of the busiest other school, side by side.
 
@@ -251,7 +224,3 @@ def chart_rows(profiles: DataFrame, histories: DataFrame) -> DataFrame:
 def filter_before_year(df: DataFrame, cutoff: int) -> DataFrame:
     """Rows of years before ``cutoff``, to leave out a last, partial year."""
     return df.where(F.col("year") < cutoff)
-
-
-def select_schools(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.where(F.col("school").isin(*names))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.operators import attribution, ledger, peers, roster, rollups
 from ledgerlens.sources.tables import SpendingInputs
@@ -86,7 +85,3 @@ class SpendingJob:
 
     def attributed_table(self) -> DataFrame:
         return self.attributed.select(*attribution.ATTRIBUTED_COLUMNS)
-
-
-def distinct_nonnull(df: DataFrame, column: str) -> DataFrame:
-    return df.where(F.col(column).isNotNull()).select(column).distinct()

@@ -63,30 +63,6 @@ ROSTER_COLUMNS = [
     "students",
 ]
 
-ROSTER_SCHEMA = T.StructType(
-    [
-        T.StructField("building_id", T.LongType()),
-        T.StructField("school", T.StringType()),
-        T.StructField("address", T.StringType()),
-        T.StructField("latitude", T.DoubleType()),
-        T.StructField("longitude", T.DoubleType()),
-        T.StructField("school_type", T.StringType()),
-        T.StructField("grades", T.StringType()),
-        T.StructField("students", T.IntegerType()),
-    ]
-)
-
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("school", T.StringType()),
-        T.StructField("students", T.IntegerType()),
-        T.StructField("total", MONEY_SUM),
-        T.StructField("per_student", T.LongType()),
-        T.StructField("per_payment", T.LongType()),
-        T.StructField("per_year", T.LongType()),
-    ]
-)
-
 # The department whose payments are attributed to schools.
 SCHOOL_DEPARTMENT = "Public School Dept"
 

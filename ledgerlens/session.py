@@ -7,7 +7,6 @@ executor, so a lost executor never takes written data with it.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -84,21 +83,3 @@ def job_dir(spark: SparkSession, job: str) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-reused folder for one run of ``job``."""
     return f"{job_dir(spark, job)}/run-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)
