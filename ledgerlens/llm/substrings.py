@@ -137,13 +137,15 @@ def _anchor_ranges(texts: DataFrame, length: int, core: int) -> DataFrame:
 
 
 def _repeated(ranges: DataFrame, kind: str) -> DataFrame:
-    """Hashes of substrings that start in more than one place."""
+    """Hashes of substrings that start in more than one place.
+
+    They are written, so that a join with them reads two plain shuffles: only
+    then can Spark split the rows of a substring that very many texts share.
+    """
     place = F.xxhash64(*TEXT_KEY, f"{kind}_start")
     keys = [f"{kind}1", f"{kind}2"]
-    return (
-        ranges.where(F.col(f"{kind}_start") >= 0).groupBy(*keys)
-        .agg(F.min(place).alias("p"), F.max(place).alias("q"), F.max("many").alias("many")).where("p <> q or many").select(*keys)
-    )
+    counted = ranges.where(F.col(f"{kind}_start") >= 0).groupBy(*keys).agg(F.min(place).alias("p"), F.max(place).alias("q"), F.max("many").alias("many"))
+    return written(ranges.sparkSession, counted.where("p <> q or many").select(*keys), "substrings")
 
 
 def _settled(ranges: DataFrame, length: int, reach: int) -> tuple[DataFrame, DataFrame]:
@@ -160,8 +162,9 @@ def _settled(ranges: DataFrame, length: int, reach: int) -> tuple[DataFrame, Dat
     start = F.col("anchor") - reach
     spans = found.where("all and not many").select(*TEXT_KEY, (start + F.col("low")).alias("start"), (start + F.col("high") + length).alias("end"))
     opened = found.where("not all and low < high")
+    shared = written(spark, opened.select("c1", "c2").distinct(), "substrings")
     witnesses = (
-        found.where("all and low < high").join(opened.select("c1", "c2").distinct(), ["c1", "c2"], "left_semi")
+        found.where("all and low < high").join(shared, ["c1", "c2"], "left_semi")
         .groupBy("w1", "w2").agg(F.min(F.struct(*row)).alias("r")).select("r.*", F.lit(True).alias("many"))
     )
     return spans, written(spark, opened.select(*row, "many").distinct().unionByName(witnesses), "substrings")
