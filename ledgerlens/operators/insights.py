@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.audit import restated_payment_lines
 from ledgerlens.schemas import LINE_KEY, MONEY_SUM
 
 
@@ -75,20 +74,28 @@ def vendor_category_spend(attributed: DataFrame) -> DataFrame:
     )
 
 
-def restatement_impact(payments: DataFrame, attributed: DataFrame, version_col: str = "extracted_at") -> DataFrame:
+def restatement_impact(versions: DataFrame, version_col: str = "extracted_at") -> DataFrame:
     """Per school, how restated lines moved its total from first to current amounts.
 
-    Only line keys with more than one delivered version whose current version
-    is attributed count.  The first amounts come from the restated-lines
-    aggregate.  Both sides come out partitioned by line key, so a sort-merge
-    join adds no shuffle; when few lines are restated, adaptive execution
-    broadcasts them instead.
+    ``versions`` holds every delivered ledger row, with ``school`` NULL where it
+    reaches none.  One aggregate by line key gives the first and the current
+    version, each with its own school.  A line that moved between schools
+    counts at both: its first amount at the old one, its current at the new.
     """
-    restated = restated_payment_lines(payments, version_col).select(*LINE_KEY, "first_amount")
-    joined = attributed.select(*LINE_KEY, "school", F.col("amount").alias("current_amount")).join(
-        restated, LINE_KEY
+    ts, held = F.col(version_col), F.struct("school", "amount")
+    per_line = (
+        versions.groupBy(*LINE_KEY)
+        .agg(F.min(ts).alias("_from"), F.max(ts).alias("_to"), F.min_by(held, ts).alias("old"), F.max_by(held, ts).alias("new"))
+        .where(F.col("_from") < F.col("_to"))
     )
-    return joined.groupBy("school").agg(
+    side = lambda school, first, current: F.struct(
+        school.alias("school"), first.alias("first_amount"), current.alias("current_amount")
+    )
+    old, new, nothing = F.col("old"), F.col("new"), F.lit(None).cast(versions.schema["amount"].dataType)
+    stayed = F.array(side(new["school"], old["amount"], new["amount"]))
+    moved = F.array(side(old["school"], old["amount"], nothing), side(new["school"], nothing, new["amount"]))
+    sides = per_line.select(F.explode(F.when(old["school"].eqNullSafe(new["school"]), stayed).otherwise(moved)).alias("s"))
+    return sides.select("s.*").where(F.col("school").isNotNull()).groupBy("school").agg(
         F.count(F.lit(1)).cast("bigint").alias("restated_lines"),
         F.sum("first_amount").cast(MONEY_SUM).alias("first_total"),
         F.sum("current_amount").cast(MONEY_SUM).alias("current_total"),

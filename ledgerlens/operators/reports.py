@@ -14,6 +14,7 @@ from ledgerlens.functions.names import display_name, encode_uri_component
 from ledgerlens.operators.attribution import MAX_BROADCAST_ROWS, bounded_broadcast
 from ledgerlens.operators.ordering import with_position
 from ledgerlens.schemas import MONEY_SUM
+from ledgerlens.sources.tables import written
 
 # Default chart image locations for the comparison page's cards.
 CATEGORY_CHART_BASE = "https://charts.example.org/cats/"
@@ -128,14 +129,15 @@ def spending_histories(yearly: DataFrame, normalized: DataFrame) -> DataFrame:
 def compare_with_busiest(attributed: DataFrame, first: str, cutoff: int) -> DataFrame:
     """Yearly costs of ``first`` and of the busiest other school, side by side.
 
-    One lazy plan: a single (school, year) aggregate gives both the yearly
-    costs and the line counts that pick the second school.  The pick is a
-    top-1 over per-school totals (one row), broadcast back by an equi-join,
-    so nothing is collected to the driver and the ledger is read once.
+    A single (school, year) aggregate gives both the yearly costs and the line
+    counts that pick the second school.  It is written first, so the ledger is
+    read once.  The pick is a top-1 over per-school totals (one row), broadcast
+    back by an equi-join, so nothing is collected to the driver.
     """
     per_year = attributed.groupBy("school", "year").agg(
         F.sum("amount").cast(MONEY_SUM).alias("cost"), F.count(F.lit(1)).alias("lines")
     )
+    per_year = written(attributed.sparkSession, per_year, "school_years")
     second = (
         per_year.where(F.col("school") != first)
         .groupBy("school")

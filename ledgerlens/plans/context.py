@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import attribution, ledger, peers, roster, rollups
 from ledgerlens.sources.tables import SpendingInputs
@@ -63,6 +64,15 @@ class SpendingJob:
         dim = attribution.validated_dimension(self.inputs.aliases, self.inputs.buildings, self.alias_rows)
         return self.scoped.join(dim.select("program", "school"), "program", "left")
 
+    @cached_property
+    def delivered(self) -> DataFrame:
+        """Every delivered ledger row, older versions too, with its school or NULL."""
+        self.validate()
+        dim = attribution.validated_dimension(self.inputs.aliases, self.inputs.buildings, self.alias_rows)
+        found = self.inputs.payments.join(dim.select("program", F.col("school").alias("_school")), "program", "left")
+        scoped = ledger.in_department() & ledger.is_school_program()
+        return found.withColumn("school", F.when(scoped, F.col("_school"))).drop("_school")
+
     @cached_property
     def summary(self) -> DataFrame:
         return rollups.school_summary(self.attributed)

@@ -61,22 +61,33 @@ GROUP BY vendor_name, account_desc
 
 def restatement_impact_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much restated lines changed each school's total, first versus current amounts."""
-    job = SpendingJob(spark, data_dir)
-    return insights.restatement_impact(job.inputs.payments, job.attributed)
+    return insights.restatement_impact(SpendingJob(spark, data_dir).delivered)
 
 
 RESTATEMENT_IMPACT_BY_SCHOOL_SQL = with_base(
     """
-, v AS (
-  SELECT voucher, voucher_line, distribution_line, arg_min_null(amount, extracted_at) AS first_amount
-  FROM payments GROUP BY voucher, voucher_line, distribution_line
-  HAVING count(DISTINCT extracted_at) > 1)
-SELECT a.school, CAST(count(*) AS BIGINT) AS restated_lines,
-       CAST(sum(v.first_amount) AS DECIMAL(28,2)) AS first_total,
-       CAST(sum(a.amount) AS DECIMAL(28,2)) AS current_total,
-       CAST(coalesce(sum(a.amount), 0) - coalesce(sum(v.first_amount), 0) AS DECIMAL(28,2)) AS change
-FROM attributed a JOIN v USING (voucher, voucher_line, distribution_line)
-GROUP BY a.school
+, delivered AS (
+  SELECT p.*, r.school,
+         row_number() OVER (PARTITION BY voucher, voucher_line, distribution_line ORDER BY extracted_at) AS a,
+         row_number() OVER (PARTITION BY voucher, voucher_line, distribution_line ORDER BY extracted_at DESC) AS b,
+         min(extracted_at) OVER k < max(extracted_at) OVER k AS restated
+  FROM payments p
+  LEFT JOIN program_aliases al ON al.program = p.program AND p.dept_name = 'Public School Dept'
+    AND NOT (contains(p.program, 'AcadSup') OR contains(p.program, 'CBSD')
+             OR contains(p.program, 'Superintendent') OR contains(p.program, 'Officer'))
+  LEFT JOIN roster r ON r.school = al.school
+  WINDOW k AS (PARTITION BY voucher, voucher_line, distribution_line)),
+sides AS (
+  SELECT school, voucher, voucher_line, distribution_line, amount AS first_amount, NULL AS current_amount
+  FROM delivered WHERE restated AND a = 1 AND school IS NOT NULL
+  UNION ALL
+  SELECT school, voucher, voucher_line, distribution_line, NULL, amount
+  FROM delivered WHERE restated AND b = 1 AND school IS NOT NULL)
+SELECT school, CAST(count(DISTINCT (voucher, voucher_line, distribution_line)) AS BIGINT) AS restated_lines,
+       CAST(sum(first_amount) AS DECIMAL(28,2)) AS first_total,
+       CAST(sum(current_amount) AS DECIMAL(28,2)) AS current_total,
+       CAST(coalesce(sum(current_amount), 0) - coalesce(sum(first_amount), 0) AS DECIMAL(28,2)) AS change
+FROM sides GROUP BY school
 """
 )
 

@@ -18,6 +18,7 @@ from ledgerlens.plans.base_sql import with_base
 from ledgerlens.plans.context import SpendingJob
 from ledgerlens.session import job_dir
 from ledgerlens.sources import results, versioned
+from ledgerlens.sources.tables import written
 
 CSV_OUTPUTS = ("schools", "years", "months", "simple", "descs", "normalized")
 JSON_OUTPUTS = ("summary",)
@@ -57,8 +58,7 @@ def publish_outputs(spark: SparkSession, data_dir: str, publish_root: str) -> st
     job = SpendingJob(spark, data_dir)
     job.validate()
     version = versioned.begin_version(spark, publish_root)
-    job.attributed.write.parquet(f"{version}/_attributed")
-    attributed = spark.read.parquet(f"{version}/_attributed")
+    attributed = written(spark, job.attributed, "attributed_lines")
     for name, df in build_outputs(job, attributed).items():
         if name in JSON_OUTPUTS:
             results.write_summary_json(df, f"{version}/{name}")
@@ -108,11 +108,10 @@ CHART_SCHEMA = T.StructType(
 
 
 def write_charts(charts: DataFrame, path: str) -> None:
-    """One folder per slug and chart; rows keep their school, so two schools
-    sharing a slug stay apart."""
+    """One dataset per school and chart; schools that share a slug get one each."""
     (
-        charts.repartition("slug", "chart")
-        .write.partitionBy("slug", "chart")
+        charts.repartition("slug", "school", "chart")
+        .write.partitionBy("slug", "school", "chart")
         .options(**results.RESULT_OPTIONS)
         .csv(path)
     )

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import rankings, reports
+from ledgerlens.operators import peers, rankings, reports, rollups
 from ledgerlens.plans.base_sql import half_up, with_base
 from ledgerlens.plans.context import SpendingJob
 from ledgerlens.session import new_run_dir
 from ledgerlens.sources import results
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_table, written
 
 # The school the yearly comparison starts from, and the first year left out
 # because it is still partial.
@@ -82,8 +82,10 @@ CATEGORY_PROFILES_SQL = with_base(
 
 
 def spending_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    job = SpendingJob(spark, data_dir)
-    return reports.spending_histories(job.yearly, job.normalized)
+    """Yearly costs for the charts; one written aggregate gives them and the list of charted schools."""
+    costs = written(spark, rollups.school_category_year_costs(SpendingJob(spark, data_dir).attributed), "category_years")
+    normalized = peers.normalize_categories(rollups.category_costs(costs))
+    return reports.spending_histories(rollups.yearly_costs(costs), normalized)
 
 
 SPENDING_HISTORIES_SQL = with_base(

@@ -16,7 +16,7 @@ from ledgerlens.plans.context import SpendingJob
 from ledgerlens.schemas import LINE_KEY
 from ledgerlens.session import new_run_dir
 from ledgerlens.sources import results
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_table, written
 
 
 def scoped_school_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,8 +311,12 @@ DISTINCT_SCHOOLS_SQL = with_base("SELECT DISTINCT school FROM normalized")
 
 
 def reconcile_summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    job = SpendingJob(spark, data_dir)
-    return rollups.reconcile_summary_totals(job.summary, job.monthly, job.yearly, job.categories)
+    """Whether the four roll-ups agree, each computed on its own from one written copy of the lines."""
+    columns = ["school", "students", "year", "month_num", "account_desc", "amount"]
+    lines = written(spark, SpendingJob(spark, data_dir).attributed.select(*columns), "attributed_lines")
+    return rollups.reconcile_summary_totals(
+        rollups.school_summary(lines), rollups.monthly_costs(lines), rollups.yearly_costs(lines), rollups.category_costs(lines)
+    )
 
 
 RECONCILE_SUMMARY_TOTALS_SQL = with_base(

@@ -1,38 +1,29 @@
 """Running per-school totals over a stream of ledger rows.
 
-Ledger rows arrive in extract order; a later extract can restate a line, and
-an extract can repeat a row.  Totals must count only the current version of
-each line.  The job runs entirely on Spark's built-in operators:
-
-1. Each row is scoped and attributed on arrival (a stream-static join with the
-   broadcast crosswalk-and-roster dimension) and stamped with its micro-batch
-   time (``current_timestamp()`` is the batch time in a stream).
-2. Repeated rows are dropped on arrival (streaming deduplication on line key
-   and extract time), and a streaming aggregation by line key keeps the
-   distinct versions delivered for each key in Spark's state store, spread
-   over the cluster by line key.  In update
-   mode each micro-batch emits only the keys that received rows.
-3. For each such key, the version counted before this batch is the newest
-   among earlier arrivals, and the version to count now is the newest
-   overall.  When they differ, the batch contributes minus the old version and
-   plus the new one; a repeated row or an older late version changes nothing,
-   so arrival order does not matter.
-4. The changes are summed per school (or per school and month) and written
-   as one folder per micro-batch, marked complete only after the write.
-
-Reading sums the completed batches' changes per key.  A replayed batch after a
-restart computes the same changes, and the reader takes one completed attempt
-per batch, so nothing is lost or counted twice.  Late lines land in their own
-(year, month), updating months already published.  For very large state, use
-the RocksDB state store provider.
+Rows arrive in any order; a later extract can restate a line, and an extract
+can repeat a row.  Totals must count only the newest version of each line.
+
+1. Each row is attributed on arrival (a stream-static join with the broadcast
+   crosswalk-and-roster dimension).
+2. Every micro-batch writes the newest version of each line that it received,
+   as one folder that counts once its write is complete.
+3. Every few batches, all lines written so far are folded into one folder with
+   one row per line.  It replaces the folders before it, so what is kept and
+   read grows with the lines, not with their restatements or the batches.
+4. Totals take the newest version of each line from the last folded folder and
+   the batches after it.
+
+The newest version is the one with the latest extract time.  Taking it gives
+the same result however often and in whatever order versions come, so a batch
+that is replayed after a restart changes nothing, and no clock is read.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,6 +31,9 @@ from ledgerlens.operators import attribution, ledger
 from ledgerlens.schemas import LINE_KEY, MONEY_SUM
 from ledgerlens.sources import versioned
 
+#: Batches after which all lines are folded into one folder.
+FOLD_EVERY = 20
+
 
 def line_versions(rows: DataFrame, aliases: DataFrame, buildings: DataFrame) -> DataFrame:
     """Each ledger row reduced to what the totals need, with its school.
@@ -51,72 +45,44 @@ def line_versions(rows: DataFrame, aliases: DataFrame, buildings: DataFrame) ->
         attribution.school_dimension(aliases, buildings).select("program", F.col("school").alias("_school"))
     )
     scoped = ledger.in_department() & ledger.is_school_program()
-    joined = rows.join(dim, "program", "left")
-    return joined.select(
+    return rows.join(dim, "program", "left").select(
         *LINE_KEY,
-        F.unix_micros("extracted_at").alias("ts"),
-        F.current_timestamp().alias("arrived"),
+        F.col("extracted_at").alias("version"),
         F.when(scoped, F.col("_school")).alias("school"),
-        F.col("year"),
+        "year",
         F.col("month_num").alias("month"),
-        F.coalesce((F.col("amount") * 100).cast("long"), F.lit(0)).alias("cents"),
-        F.col("amount").isNotNull().cast("int").alias("valued"),
+        "amount",
     )
 
 
-def line_histories(versions: DataFrame) -> DataFrame:
-    """Streaming state per line key: every distinct version delivered so far.
-
-    Repeated rows (same line key and extract time) are identical and count
-    once, so they are dropped on arrival.  A key's state then holds one entry
-    per extract that restated the line, however often a row is repeated.
-    """
-    version = F.struct("ts", "arrived", "school", "year", "month", "cents", "valued")
-    distinct = versions.dropDuplicates([*LINE_KEY, "ts"])
-    return distinct.groupBy(*LINE_KEY).agg(F.collect_list(version).alias("versions"))
-
-
-def _change(v: Column, sign: int) -> Column:
-    return F.struct(
-        v["school"].alias("school"),
-        v["year"].alias("year"),
-        v["month"].alias("month"),
-        (v["cents"] * sign).alias("d_cents"),
-        (v["valued"] * sign).alias("d_valued"),
-        F.lit(sign).alias("d_lines"),
-    )
-
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """One row per line key: the version with the latest extract time."""
+    newest = F.max(F.struct("version", "school", "year", "month", "amount")).alias("newest")
+    return versions.groupBy(*LINE_KEY).agg(newest).select(*LINE_KEY, "newest.*")
 
-def batch_changes(histories: DataFrame) -> DataFrame:
-    """Contribution changes of the keys updated in one micro-batch."""
-    versions = F.col("versions")
-    now = F.array_max(F.transform(versions, lambda v: v["arrived"]))
-    newest = F.array_max(versions)
-    counted = F.array_max(F.filter(versions, lambda v: v["arrived"] < now))
-    moved = counted.isNull() | (newest["ts"] > counted["ts"])
-    changes = F.array(
-        F.when(moved & counted.isNotNull() & counted["school"].isNotNull(), _change(counted, -1)),
-        F.when(moved & newest["school"].isNotNull(), _change(newest, 1)),
-    )
-    return (
-        histories.select(F.explode(changes).alias("c"))
-        .where(F.col("c").isNotNull())
-        .select("c.*")
-    )
 
+def _kept_lines(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Lines of the last folded folder and of every completed batch after it.
 
-def summed_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return changes.groupBy(*keys).agg(
-        F.sum("d_lines").alias("d_lines"),
-        F.sum("d_valued").alias("d_valued"),
-        F.sum(F.col("d_cents").cast("decimal(38,0)")).alias("d_cents"),
-    )
+    Folder names begin with the batch number, then ``0`` for a batch's own
+    lines or ``1`` for all lines up to that batch, so they sort by what they cover.
+    """
+    folders = versioned.committed_subfolders(spark, output_dir)
+    if not folders:
+        raise ValueError(f"no completed batch under {output_dir}")
+    covers = lambda folder: folder.rstrip("/").rsplit("/", 1)[-1].split("-")[:2]
+    folded = [folder for folder in folders if covers(folder)[1] == "1"]
+    if folded:
+        folders = [folded[-1], *(folder for folder in folders if covers(folder)[0] > covers(folded[-1])[0])]
+    return newest_versions(spark.read.parquet(*folders))
 
 
-def _batch_writer(output_dir: str, keys: Sequence[str]):
-    def write(histories: DataFrame, epoch_id: int) -> None:
-        folder = f"{output_dir.rstrip('/')}/epoch-{epoch_id:012d}-{uuid.uuid4().hex}"
-        summed_changes(batch_changes(histories), keys).write.parquet(folder)
+def _batch_writer(output_dir: str, fold_every: int) -> Callable[[DataFrame, int], None]:
+    def write(versions: DataFrame, batch: int) -> None:
+        folder = lambda kind: f"{output_dir.rstrip('/')}/{batch:012d}-{kind}-{uuid.uuid4().hex}"
+        newest_versions(versions).write.parquet(folder(0))
+        if (batch + 1) % fold_every == 0:
+            _kept_lines(versions.sparkSession, output_dir).write.parquet(folder(1))
 
     return write
 
@@ -125,17 +91,16 @@ def start_running_totals(
     rows: DataFrame,
     aliases: DataFrame,
     buildings: DataFrame,
-    keys: Sequence[str],
     output_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
-    """Start a stream that keeps totals per ``keys`` of attributed current lines."""
-    histories = line_histories(line_versions(rows, aliases, buildings))
+    """Start a stream that keeps the newest version of every line under ``output_dir``."""
     writer = (
-        histories.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(output_dir, keys))
+        line_versions(rows, aliases, buildings)
+        .writeStream.foreachBatch(_batch_writer(output_dir, fold_every))
         .option("checkpointLocation", checkpoint_dir)
     )
     if available_now:
@@ -145,29 +110,12 @@ def start_running_totals(
     return writer.start()
 
 
-def _one_attempt_per_batch(folders: list[str]) -> list[str]:
-    chosen: dict[str, str] = {}
-    for folder in sorted(folders):
-        epoch = folder.rstrip("/").rsplit("/", 1)[-1].split("-")[1]
-        chosen.setdefault(epoch, folder)
-    return list(chosen.values())
-
-
 def read_running_totals(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> DataFrame:
-    """Totals per key from every completed batch.
+    """Total and number of attributed lines per ``keys``, from every completed batch.
 
-    Groups whose lines have all been replaced (count 0) are dropped; ``total``
-    is NULL when none of a group's current lines has an amount.
+    ``total`` is NULL when none of a group's lines has an amount.
     """
-    folders = _one_attempt_per_batch(versioned.committed_subfolders(spark, output_dir))
-    if not folders:
-        raise ValueError(f"no completed batch under {output_dir}")
-    summed = spark.read.parquet(*folders).groupBy(*keys).agg(
-        F.sum("d_lines").alias("lines"),
-        F.sum("d_valued").alias("valued"),
-        F.sum("d_cents").alias("cents"),
-    )
-    total = F.when(F.col("valued") > 0, (F.col("cents") / 100).cast(MONEY_SUM))
-    return summed.where(F.col("lines") > 0).select(
-        *keys, total.alias("total"), F.col("lines").cast("bigint").alias("lines")
+    attributed = _kept_lines(spark, output_dir).where(F.col("school").isNotNull())
+    return attributed.groupBy(*keys).agg(
+        F.sum("amount").cast(MONEY_SUM).alias("total"), F.count(F.lit(1)).cast("bigint").alias("lines")
     )

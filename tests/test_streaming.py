@@ -4,6 +4,8 @@ import tempfile
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from ledgerlens.schemas import CENTRAL_PROGRAM_TERMS, SCHOOL_DEPARTMENT
 from ledgerlens.streaming import totals
 
@@ -65,7 +67,8 @@ def _brute_force(rows, aliases):
     return {school: (total, lines) for school, (total, lines) in out.items()}
 
 
-def test_running_totals_survive_restart_and_match_brute_force(spark):
+@pytest.mark.parametrize("fold_every", [1, 2, 100])
+def test_running_totals_survive_restart_and_match_brute_force(spark, fold_every):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     alias_rows = [("P-ALDER", "Alder School"), ("P-BIRCH", "Birch School"), ("P-CEDAR", "Cedar School")]
     aliases = spark.createDataFrame(alias_rows, "program string, school string")
@@ -79,7 +82,7 @@ def test_running_totals_survive_restart_and_match_brute_force(spark):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{run}/arrivals/wave{wave}")
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{run}/arrivals")
         query = totals.start_running_totals(
-            stream, aliases, buildings, ["school"], f"{run}/totals", f"{run}/checkpoint"
+            stream, aliases, buildings, f"{run}/totals", f"{run}/checkpoint", fold_every=fold_every
         )
         query.awaitTermination()
         result = totals.read_running_totals(spark, f"{run}/totals", ["school"])
