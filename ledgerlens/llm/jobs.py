@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, contamination, language, packing, repetition, secrets, sharding, simhash, substrings, toxicity
+from ledgerlens.llm import bpe, contamination, infilling, language, packing, passages, repetition, secrets, sharding, simhash, substrings, toxicity, vectorcodes
 from ledgerlens.sources.tables import read_table
 
 
@@ -119,3 +120,28 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     found = docs.select("doc_id", contamination.item_matches(spark, "text", items).alias("found"))
     return found.select("doc_id", F.explode("found").alias("m")).select("doc_id", "m.*")
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form and cuts of every document for learning to fill in the middle, with digests of the output and of the text rebuilt from it."""
+    made = infilling.fill_in_middle(read_table(spark, data_dir, "documents"))
+    digest = lambda text: F.sha2(F.col(text).cast("binary"), 256)
+    return made.withColumn("restored", infilling.restored("output", "form")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", digest("output").alias("output_sha256"), digest("restored").alias("restored_sha256")
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen-byte codes of all embeddings, their errors, and a digest of the codebooks."""
+    codes, codebooks = vectorcodes.vector_codes(read_table(spark, data_dir, "embeddings"), parts=16, entries=64, rounds=2)
+    digest = hashlib.sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    return vectorcodes.with_label_errors(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def known_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 13 words that an earlier document holds."""
+    cut = passages.without_known_passages(read_table(spark, data_dir, "documents"), length=13)
+    removed = F.aggregate(F.zip_with("starts", "ends", lambda a, b: b - a), F.lit(0).cast("long"), lambda total, n: total + n)
+    return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

@@ -6,13 +6,21 @@ import pickle
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.tables import written
 
-__all__ = ["fitted", "written"]
+__all__ = ["fitted", "in_pieces", "written"]
+
+
+def in_pieces(batch: pd.DataFrame, texts: pd.Series, characters: int) -> Iterator[pd.DataFrame]:
+    """The rows of a batch in pieces of about so many characters; a longer text stands alone or ends a piece."""
+    number = np.cumsum(texts.str.len().to_numpy(np.int64)) // characters
+    edges = [0, *(np.flatnonzero(np.diff(number)) + 1), len(batch)]
+    return (batch.iloc[a:b] for a, b in zip(edges, edges[1:]) if a < b)
 
 
 def fitted(rows: DataFrame, max_rows: int, fit: Callable[[pd.DataFrame], Any]) -> Any:
