@@ -90,8 +90,8 @@ def repeated_substrings_removed(spark: SparkSession, data_dir: str) -> DataFrame
 
 def toxicity_network(spark: SparkSession, data_dir: str) -> toxicity.Network | None:
     """A network trained on labelled documents, without the third that is held out."""
-    docs = read_table(spark, data_dir, "documents").where(id_remainder(3) != 1).select("doc_id", "text")
-    return toxicity.train(docs.join(read_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id"))
+    docs = read_table(spark, data_dir, "documents").where(id_remainder(3) != 1)
+    return toxicity.train(docs, read_table(spark, data_dir, "labels"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,8 +122,9 @@ def fit(
 
 def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel | None:
     """Fit on up to ``max_rows`` rows (text, lang), those first by a hash; None if no row has both."""
-    rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    return fitted(rows, max_rows, lambda sample: fit(sample["text"].tolist(), sample["lang"].tolist()))
+    rows = labelled.where("text is not null and lang is not null")
+    labels = rows.select(F.xxhash64("text").alias("text_hash"), F.col("lang").alias("label"))
+    return fitted(rows, labels, max_rows, lambda sample: fit(sample["text"].tolist(), sample["label"].tolist()))
 
 
 def language(spark: SparkSession, text: Column | str, model: LanguageModel | None) -> Column:

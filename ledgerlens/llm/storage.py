@@ -23,21 +23,27 @@ def in_pieces(batch: pd.DataFrame, texts: pd.Series, characters: int) -> Iterato
     return (batch.iloc[a:b] for a, b in zip(edges, edges[1:]) if a < b)
 
 
-def fitted(rows: DataFrame, max_rows: int, fit: Callable[[pd.DataFrame], Any]) -> Any:
-    """What ``fit`` makes of the rows whose texts hash lowest, ``max_rows`` at most; None without rows.
-
-    Only hashes are ranked, so no task sends texts that are not chosen.  The
-    model is fitted in one task: texts never reach the driver, a lost executor
-    costs one fit, and numerical libraries keep to the cores of that task.
+def fitted(texts: DataFrame, labels: DataFrame, max_rows: int, fit: Callable[[pd.DataFrame], Any]) -> Any:
+    """What ``fit`` makes of labelled texts (text, label), those whose hash is lowest, ``max_rows`` at most; None without any.
+
+    ``labels`` holds (text_hash, label), the hash being ``xxhash64(text)``.  Of
+    several labels for equal texts the commonest counts, then the smallest, so
+    neither the order nor the partitioning of the rows changes the model.  Only
+    hashes are shuffled until the rows are chosen.  The model is fitted in one
+    task: texts never reach the driver, a lost executor costs one fit, and
+    numerical libraries keep to the cores of that task.
     """
-    hashed = rows.withColumn("text_hash", F.xxhash64("text"))
-    last = hashed.select("text_hash").distinct().orderBy("text_hash").limit(max_rows).agg(F.max("text_hash")).first()[0]
+    labels = written(labels.sparkSession, labels.where("text_hash is not null and label is not null").select("text_hash", "label"), "labels")
+    last = labels.select("text_hash").distinct().orderBy("text_hash").limit(max_rows).agg(F.max("text_hash")).first()[0]
     if last is None:
         return None
-    chosen = hashed.where(F.col("text_hash") <= last).dropDuplicates(["text_hash"])
+    votes = labels.where(F.col("text_hash") <= last).groupBy("text_hash", "label").count()
+    chosen = votes.groupBy("text_hash").agg(F.min(F.struct(-F.col("count"), "label")).alias("best")).select("text_hash", "best.label")
+    hashed = texts.select("text", F.xxhash64("text").alias("text_hash")).where(F.col("text_hash") <= last)
+    sample = hashed.join(F.broadcast(chosen), "text_hash").dropDuplicates(["text_hash"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sample = pd.concat(batches, ignore_index=True).drop(columns="text_hash")
-        yield pd.DataFrame({"model": [pickle.dumps(fit(sample))]})
+        rows = pd.concat(batches, ignore_index=True).drop(columns="text_hash")
+        yield pd.DataFrame({"model": [pickle.dumps(fit(rows))]})
 
-    return pickle.loads(chosen.coalesce(1).sortWithinPartitions("text_hash").mapInPandas(run, "model binary").first()[0])
+    return pickle.loads(sample.coalesce(1).sortWithinPartitions("text_hash").mapInPandas(run, "model binary").first()[0])

@@ -236,10 +236,15 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 0, rate: float = 0.05,
     return network
 
 
-def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Network | None:
-    """Fit on up to ``max_rows`` rows (text, toxic), those first by a hash; None if no row has both."""
-    rows = labelled.where("text is not null and toxic is not null").select("text", "toxic")
-    return fitted(rows, max_rows, lambda sample: fit(sample["text"].tolist(), sample["toxic"].to_numpy(np.int64)))
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Network | None:
+    """Fit on up to ``max_rows`` texts of ``docs`` (doc_id, text) with a label (doc_id, toxic), those first by a hash.
+
+    None if no text has a label.
+    """
+    docs = docs.where("text is not null")
+    hashes = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
+    known = hashes.join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id")
+    return fitted(docs, known, max_rows, lambda sample: fit(sample["text"].tolist(), sample["label"].to_numpy(np.int64)))
 
 
 def toxicity(spark: SparkSession, text: Column | str, network: Network | None) -> Column:
