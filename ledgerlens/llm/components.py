@@ -4,8 +4,9 @@ Alternates two steps until nothing changes.  In the first, every node hands its
 larger neighbours over to its smallest one; in the second, it does the same
 with its smaller neighbours and itself.  Each component shrinks to a star
 around its smallest node in about as many rounds as the logarithm of its size.
-Minima are combined before each shuffle, and skewed joins can be split, so a
-component may hold any share of the nodes.
+Minima are combined before each shuffle and written before each join.  A join
+then reads two plain shuffles, which Spark can split, so a component may hold
+any share of the nodes.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.storage import written
 
 
-def _handed_over(links: DataFrame) -> DataFrame:
+def _handed_over(spark: SparkSession, links: DataFrame) -> DataFrame:
+    keep = lambda rows: written(spark, rows, "components")
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    moved = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    least_below = moved.groupBy("a").agg(F.min("b").alias("least"))
+    least = keep(both.groupBy("a").agg(F.least("a", F.min("b")).alias("least")))
+    moved = keep(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
+    least_below = keep(moved.groupBy("a").agg(F.min("b").alias("least")))
     joined = moved.join(least_below, "a")
     return (
         joined.select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("l"))
@@ -38,7 +40,7 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     current = written(spark, links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
     before = digest(current)
     while before[0]:
-        current = written(spark, _handed_over(current), "components")
+        current = written(spark, _handed_over(spark, current), "components")
         after = digest(current)
         if after == before:
             break
