@@ -33,8 +33,6 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 #: Distinct values of each kind that an automaton is learned from at most, drawn by their hash.
 MAX_EXAMPLES = 1500
-#: Fewer examples than this say too little about a format.
-MIN_EXAMPLES = 20
 #: Natural-log likelihood gain for each sign from which a token counts as a credential.
 MIN_GAIN = 1.0
 
@@ -58,9 +56,13 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def other_tokens(text: str, spans: list[tuple[int, int, int, str]]) -> Iterator[re.Match]:
-    """Long tokens that no pattern's span touches."""
+    """Long tokens that no pattern's span touches; ``spans`` are sorted."""
+    at = reached = 0
     for token in TOKENS.finditer(text):
-        if not any(start < token.end() and token.start() < end for start, _, end, _ in spans):
+        while at < len(spans) and spans[at][0] < token.end():
+            reached = max(reached, spans[at][2])
+            at += 1
+        if reached <= token.start():
             yield token
 
 
@@ -158,7 +160,7 @@ def learn_formats(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> dict[str
     for kind in (*KINDS[:3], OTHER):
         rows = distinct.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(max_examples)
         examples = [row["value"] for row in rows.select("value").collect()]
-        if len(examples) >= MIN_EXAMPLES:
+        if examples:
             learned[kind] = FormatAutomaton(examples)
     return learned
 
