@@ -26,6 +26,11 @@ def strip_control(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _EDGE_CONTROL, "")
 
 
+def folded(c: Column | str) -> Column:
+    """The value without surrounding white space of any kind Unicode knows, in lower case."""
+    return F.lower(F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", ""))
+
+
 def has_edge_control(c: Column | str) -> Column:
     """True when the value starts or ends with a character at or below U+0020."""
     return _col(c).rlike(r"^[\x00-\x20]|[\x00-\x20]\z")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import round_half_up
+from ledgerlens.functions.names import folded
 from ledgerlens.operators.ordering import with_position
 from ledgerlens.schemas import LINE_KEY, MONEY_SUM
 
@@ -131,7 +132,7 @@ def late_postings(current: DataFrame, days: int = 90, version_col: str = "extrac
 
 def canonical_category(c: F.Column) -> F.Column:
     """Category without surrounding white space, lower-cased by Unicode rules."""
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return folded(c)
 
 
 def category_spelling_variants(current: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import dollars_text
-from ledgerlens.functions.names import display_name, encode_uri_component
+from ledgerlens.functions.names import display_name, encode_uri_component, folded
 from ledgerlens.operators.attribution import MAX_BROADCAST_ROWS, bounded_broadcast
 from ledgerlens.operators.ordering import with_position
 from ledgerlens.schemas import MONEY_SUM
@@ -62,7 +62,7 @@ def school_cards(
 
 def _lookup_name(c: F.Column) -> F.Column:
     """Typed or chosen name as matched against display names."""
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return folded(c)
 
 
 def compare_school_pairs(

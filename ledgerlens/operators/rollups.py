@@ -20,7 +20,12 @@ def _money_sum(col: str = "amount") -> F.Column:
 
 
 def school_summary(attributed: DataFrame) -> DataFrame:
-    """Total per school with rounded spending per student, per line and per year.
+    """Total per school with rounded spending per student, per line and per year."""
+    return summary_with_payments(attributed).drop("payments")
+
+
+def summary_with_payments(attributed: DataFrame) -> DataFrame:
+    """The summary of each school with its number of lines.
 
     ``years`` counts distinct years with lines.  The per-figures round half up
     from the exact quotient; per-student is NULL without a positive enrolment,
@@ -35,6 +40,7 @@ def school_summary(attributed: DataFrame) -> DataFrame:
         "school",
         F.col("students").cast("int"),
         "total",
+        "payments",
         ratio_half_up("total", "students").alias("per_student"),
         ratio_half_up("total", "payments").alias("per_payment"),
         ratio_half_up("total", "years").alias("per_year"),

@@ -26,9 +26,23 @@ CSV_OPTIONS = {
 RESULT_OPTIONS = CSV_OPTIONS | {"nullValue": "\\N", "multiLine": "true"}
 
 
+def _on_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    names = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({name: F.regexp_replace(F.col(f"`{name}`"), pattern, replacement) for name in names})
+
+
+def _escaped(df: DataFrame) -> DataFrame:
+    """Texts that read like the mark for NULL get one more backslash, as do those that already have more."""
+    return _on_texts(df, r"^(\\+N)\z", r"\\$1")
+
+
+def _unescaped(df: DataFrame) -> DataFrame:
+    return _on_texts(df, r"^\\(\\+N)\z", "$1")
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as CSV with a header line; ``single_file`` for small tables."""
-    out = df.repartition(1) if single_file else df
+    out = _escaped(df.repartition(1) if single_file else df)
     out.write.options(**RESULT_OPTIONS).csv(path)
 
 
@@ -37,7 +51,7 @@ def read_result_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Type inference costs one extra pass; result tables are small.
     """
-    return (
+    return _unescaped(
         spark.read.options(**RESULT_OPTIONS)
         .option("inferSchema", "true")
         .option("mode", "FAILFAST")
@@ -47,7 +61,7 @@ def read_result_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_with_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read written CSV output by header with known column types."""
-    return spark.read.schema(schema).options(**RESULT_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return _unescaped(spark.read.schema(schema).options(**RESULT_OPTIONS).option("mode", "FAILFAST").csv(path))
 
 
 def scan_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
