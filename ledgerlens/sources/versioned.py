@@ -77,6 +77,11 @@ def mark_committed(spark: SparkSession, version_path: str) -> None:
     fs.create(marker, True).close()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jvm = _filesystem(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path))
+
+
 def committed_subfolders(spark: SparkSession, path: str) -> list[str]:
     """Immediate subfolders of ``path`` whose write completed (``_SUCCESS`` present)."""
     fs, jvm = _filesystem(spark, path)

@@ -67,8 +67,8 @@ def _brute_force(rows, aliases):
     return {school: (total, lines) for school, (total, lines) in out.items()}
 
 
-@pytest.mark.parametrize("fold_every", [1, 2, 100])
-def test_running_totals_survive_restart_and_match_brute_force(spark, fold_every):
+@pytest.mark.parametrize("buckets", [1, 100])
+def test_totals_are_published_after_every_batch_and_survive_restarts(spark, buckets):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     alias_rows = [("P-ALDER", "Alder School"), ("P-BIRCH", "Birch School"), ("P-CEDAR", "Cedar School")]
     aliases = spark.createDataFrame(alias_rows, "program string, school string")
@@ -81,10 +81,10 @@ def test_running_totals_survive_restart_and_match_brute_force(spark, fold_every)
     for wave, rows in enumerate([FIRST_WAVE, SECOND_WAVE]):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{run}/arrivals/wave{wave}")
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{run}/arrivals")
-        query = totals.start_running_totals(
-            stream, aliases, buildings, f"{run}/totals", f"{run}/checkpoint", fold_every=fold_every
+        start = lambda checkpoint: totals.start_running_totals(
+            stream, aliases, buildings, f"{run}/totals", f"{run}/{checkpoint}", buckets=buckets
         )
-        query.awaitTermination()
+        start("checkpoint").awaitTermination()
         result = totals.read_running_totals(spark, f"{run}/totals", ["school"])
         got = {r.school: (r.total, r.lines) for r in result.collect()}
         seen = FIRST_WAVE if wave == 0 else FIRST_WAVE + SECOND_WAVE
@@ -94,3 +94,14 @@ def test_running_totals_survive_restart_and_match_brute_force(spark, fold_every)
         "Birch School": (Decimal("20.00"), 1),
         "Cedar School": (None, 1),
     }
+    by_month = {tuple(r) for r in totals.read_running_totals(spark, f"{run}/totals", ["school", "year", "month"]).collect()}
+    assert by_month == {
+        ("Alder School", 2016, 2, Decimal("15.00"), 1), ("Alder School", 2016, 1, Decimal("-2.50"), 1),
+        ("Birch School", 2016, 1, Decimal("20.00"), 1), ("Cedar School", 2016, 1, None, 1),
+    }
+    with pytest.raises(ValueError, match="another checkpoint"):
+        start("a_new_checkpoint")
+    # A batch that is replayed after its totals were published changes nothing.
+    replayed = spark.createDataFrame([("Alder School", 2016, 1, Decimal("1.00"), 1)], totals.CHANGES)
+    totals._publisher(f"{run}/totals")(replayed, 1)
+    assert {r.school: (r.total, r.lines) for r in totals.read_running_totals(spark, f"{run}/totals", ["school"]).collect()} == got
