@@ -26,25 +26,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; of repeated rows with that id, one stays."""
+    """The document with the smallest id of each group; of repeated rows with that id, one stays.
+
+    Documents without an id all stay, as no group can be named after them.
+    """
     groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=3)
     chosen = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; null and empty texts hold none."""
     return docs.where(F.size(contamination.item_matches(spark, "text", read_table(spark, sf_dir, "benchmark"))) == 0)
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mark in place of each credential and the length to match."""
+    """All documents, with a mark in place of each credential and the length to match; null texts stay null."""
     clean = docs.withColumn("text", secrets.redacted(spark, "text", secrets.learn_formats(docs)))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; null and empty texts have none."""
     coded = bpe.encoded(spark, "text", jobs.tokenizer_file("byte_bpe_50k.json"))
     return docs.select("doc_id", coded.alias("coded")).select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"), "coded.ids")
 
