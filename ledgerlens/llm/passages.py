@@ -194,7 +194,8 @@ def repeated_windows(texts: DataFrame, length: int, core: int = CORE, shard_segm
     shared = written(spark, found.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("anchor"), "passages")
     linked = written(spark, found.join(shared, "anchor", "left_semi"), "passages")
     distinct = written(spark, linked.groupBy("anchor", "segment").agg(F.min(F.struct("doc", "place")).alias("first")).select("anchor", "segment", "first.*"), "passages")
-    crowded = distinct.groupBy("anchor").count().where(F.col("count") > shard_segments // 2).select("anchor", F.lit(True).alias("crowded"))
+    # Written, so that the join reads plain shuffles, which Spark can split where an anchor has many segments.
+    crowded = written(spark, distinct.groupBy("anchor").count().where(F.col("count") > shard_segments // 2).select("anchor", F.lit(True).alias("crowded")), "passages")
     marked = distinct.join(crowded, "anchor", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
     pieces = written(spark, _pieces(texts, marked, length), "passages")
     shards = distinct.count() // shard_segments + 1
