@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import os
-import re
+import struct
 from collections.abc import Iterator
-
-import numpy as np
+from itertools import chain, filterfalse
 
 #: Words whose ids a worker process keeps; beyond it the store starts anew.
 MAX_KEPT_WORDS = 700_000
@@ -51,18 +50,32 @@ class LibraryWordEncoder:
             split = [text.encode().split() if text else [] for text in texts[at : at + TEXTS_AT_ONCE]]
             if len(self._kept) > MAX_KEPT_WORDS:
                 self._kept = {}
-            self._learn(set().union(*split).difference(self._kept))
-            for words in split:
-                yield b"".join(map(self._kept.__getitem__, words))
+            found = [self._looked_up(words) for words in split]
+            unknown = [words for words, ids in zip(split, found, strict=True) if ids is None]
+            self._learn(set(filterfalse(self._kept.__contains__, chain.from_iterable(unknown))))
+            yield from (self._looked_up(words) if ids is None else ids for words, ids in zip(split, found, strict=True))
+
+    def _looked_up(self, words: list[bytes]) -> bytes | None:
+        """The ids of some words, or None if one of them is new."""
+        try:
+            return b"".join(map(self._kept.__getitem__, words))
+        except KeyError:
+            return None
 
     def _learn(self, words: set[bytes]) -> None:
-        simple = {w: m for w in words if (m := re.fullmatch(rb"([A-Za-z]+)([.,]?)", w))}
-        stems = {part for m in simple.values() for part in (m[1].lower(), m[2]) if part}
-        new = list((words - simple.keys()) | stems - self._kept.keys())
-        self._kept.update(zip(new, self._library(new), strict=True))
-        for word, m in simple.items():
-            self._kept[word] = self._kept[m[1].lower()] + (self._kept[m[2]] if m[2] else b"")
+        """Words of letters are kept by their lower case, with the mark behind them put on again."""
+        simple, other = [], []
+        for word in words:
+            mark = word[-1:] if word.endswith((b".", b",")) else b""
+            stem = word[: len(word) - len(mark)].lower()
+            if stem.isalpha():
+                simple.append((word, stem, mark))
+            else:
+                other.append(word)
+        other += {part for _, stem, mark in simple for part in (stem, mark) if part not in self._kept}
+        self._kept.update(zip(other, self._library(other), strict=True))
+        self._kept.update((word, self._kept[stem] + self._kept[mark]) for word, stem, mark in simple)
 
     def _library(self, words: list[bytes]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [struct.pack(f"<{len(x)}I", *x.ids) for x in found]
