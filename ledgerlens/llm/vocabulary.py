@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
-from itertools import chain, filterfalse
+from itertools import chain, filterfalse, pairwise
+
+import numpy as np
 
 #: Words whose ids a worker process keeps; beyond it the store starts anew.
-MAX_KEPT_WORDS = 700_000
-TEXTS_AT_ONCE = 256
+MAX_KEPT_WORDS = 1_000_000
+TEXTS_AT_ONCE, WORDS_AT_ONCE = 256, 1024
+WORD_END = "</w>"
 
 _encoders: dict[int, "LibraryWordEncoder"] = {}
 
@@ -31,6 +34,10 @@ class LibraryWordEncoder:
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._kept: dict[bytes, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        #: Ids that can only end a word, for tokenizers that mark them.
+        self._ending = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ending[[number for token, number in vocabulary.items() if token.endswith(WORD_END)]] = True
         parts = self._library([b"letters", b",", b"and", b"."])
         if self._library([b"Letters,  \n\tAND."]) != [b"".join(parts)]:
             raise ValueError("this tokenizer does not treat words independently")
@@ -68,13 +75,25 @@ class LibraryWordEncoder:
         for word in words:
             mark = word[-1:] if word.endswith((b".", b",")) else b""
             stem = word[: len(word) - len(mark)].lower()
-            if stem.isalpha():
+            if stem.isalpha() or stem.decode().isalpha():
                 simple.append((word, stem, mark))
             else:
                 other.append(word)
-        other += {part for _, stem, mark in simple for part in (stem, mark) if part not in self._kept}
         self._kept.update(zip(other, self._library(other), strict=True))
-        self._kept.update((word, self._kept[stem] + self._kept[mark]) for word, stem, mark in simple)
+        stems = [*{part for _, stem, mark in simple for part in (stem, mark) if part and part not in self._kept}]
+        for at in range(0, len(stems), WORDS_AT_ONCE):
+            part = stems[at : at + WORDS_AT_ONCE]
+            self._kept.update(zip(part, self._in_one_text(part), strict=True))
+        self._kept.update((word, self._kept[stem] + self._kept[mark] if mark else self._kept[stem]) for word, stem, mark in simple)
+
+    def _in_one_text(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words that hold either letters or marks only, told apart by the ids that end a word."""
+        ids = np.array(self._tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, "<u4")
+        ends = 4 * (np.flatnonzero(self._ending[ids]) + 1)
+        if len(ends) != len(words) or ends[-1] != 4 * len(ids):
+            return self._library(words)
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in pairwise([0, *ends.tolist()])]
 
     def _library(self, words: list[bytes]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
