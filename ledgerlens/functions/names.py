@@ -26,9 +26,14 @@ def strip_control(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _EDGE_CONTROL, "")
 
 
+def trimmed(c: Column | str) -> Column:
+    """The value without surrounding white space of any kind Unicode knows."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", "")
+
+
 def folded(c: Column | str) -> Column:
     """The value without surrounding white space of any kind Unicode knows, in lower case."""
-    return F.lower(F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", ""))
+    return F.lower(trimmed(c))
 
 
 def has_edge_control(c: Column | str) -> Column:

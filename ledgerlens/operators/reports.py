@@ -109,6 +109,24 @@ def compare_school_pairs(
     )
 
 
+def popular_comparisons(views: DataFrame, roster: DataFrame) -> DataFrame:
+    """Visitors and views of every pair of schools compared, whichever side each stood on.
+
+    Copies of a view count once.  Views that name no school, or one school
+    twice, are left out.  Views are first counted per pair and visitor, so one
+    visitor with very many views is combined before the shuffle.
+    """
+    named = roster.groupBy(_lookup_name(display_name("school")).alias("_name")).agg(F.min("school").alias("school"))
+    lookup = bounded_broadcast(written(views.sparkSession, named, "school_names"))
+    left, right = lookup.alias("l"), lookup.alias("r")
+    shown = views.dropDuplicates(["view_id"]).select("visitor_id", _lookup_name(F.col("left_name")).alias("_left"), _lookup_name(F.col("right_name")).alias("_right"))
+    paired = shown.join(left, F.col("_left") == F.col("l._name")).join(right, F.col("_right") == F.col("r._name")).where("l.school <> r.school")
+    per_visitor = paired.groupBy(
+        F.least("l.school", "r.school").alias("school_a"), F.greatest("l.school", "r.school").alias("school_b"), "visitor_id"
+    ).agg(F.count(F.lit(1)).alias("views"))
+    return per_visitor.groupBy("school_a", "school_b").agg(F.count("visitor_id").alias("visitors"), F.sum("views").alias("views"))
+
+
 def category_profiles(normalized: DataFrame) -> DataFrame:
     """Normalised ratios tagged with each school's path-safe slug."""
     return normalized.select("school", display_name("school").alias("slug"), "account_desc", "ratio")

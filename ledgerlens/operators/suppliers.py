@@ -1,8 +1,8 @@
-"""One name for each supplier, and bills that may have been paid twice."""
+"""One name for each supplier, bills that may have been paid twice, and purchases that may have been split."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.attribution import bounded_broadcast
@@ -57,3 +57,33 @@ def possible_double_payments(current: DataFrame) -> DataFrame:
         .where("vouchers > 1")
         .withColumn("at_risk", (F.col("amount") * (F.col("vouchers") - 1)).cast(MONEY_SUM))
     )
+
+
+def entry_date(entered: Column) -> Column:
+    """The day of an entry written ``MM/DD/YYYY`` or ``YYYY-MM-DD 00:00:00``; NULL for anything else, impossible days too."""
+    iso = F.when(entered.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00\z"), F.substring(entered, 1, 10)).when(
+        entered.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"),
+        F.concat_ws("-", F.substring(entered, 7, 4), F.substring(entered, 1, 2), F.substring(entered, 4, 2)),
+    )
+    return iso.try_cast("date")
+
+
+def split_purchases(current: DataFrame, limit: int = 10_000, days: int = 7) -> DataFrame:
+    """Bills below ``limit`` from one supplier to one program that reach it together within ``days`` days.
+
+    Bills are summed per day before the periods are formed, so a period reads at
+    most one row for each of its days, however many bills a supplier sends.
+    """
+    lines = current.where("vendor_name is not null").groupBy("voucher", "vendor_name", "program").agg(
+        F.sum("amount").alias("amount"), F.min(entry_date(F.col("entered"))).alias("day")
+    )
+    names = written(current.sparkSession, consolidated_vendors(current).select("vendor_name", "vendor"), "suppliers")
+    bills = lines.join(bounded_broadcast(names), "vendor_name").groupBy("voucher", "vendor", "program").agg(
+        F.sum("amount").cast(MONEY_SUM).alias("amount"), F.min("day").alias("first_day")
+    )
+    small = bills.where((F.col("amount") > 0) & (F.col("amount") < limit) & F.col("first_day").isNotNull())
+    daily = small.groupBy("vendor", "program", "first_day").agg(F.count(F.lit(1)).alias("bills"), F.sum("amount").cast(MONEY_SUM).alias("total"))
+    period = Window.partitionBy("vendor", "program").orderBy(F.unix_date("first_day")).rangeBetween(0, days - 1)
+    return daily.select(
+        "vendor", "program", "first_day", F.sum("bills").over(period).alias("bills"), F.sum("total").over(period).cast(MONEY_SUM).alias("total")
+    ).where((F.col("bills") > 1) & (F.col("total") >= limit))

@@ -92,16 +92,18 @@ def initial_roster_table(buildings: DataFrame) -> DataFrame:
     return roster.clean_roster(buildings).withColumn("source", F.lit("buildings"))
 
 
+def latest_release_rows(accepted: DataFrame) -> DataFrame:
+    """A release's rows with an id, one per building: the greatest (file, line) wins."""
+    newest = [F.col("source_file").desc(), F.col("line_no").desc()]
+    return merge.latest_per_key(accepted.where(F.col("building_id").isNotNull()), ["building_id"], newest)
+
+
 def apply_roster_release(spark: SparkSession, table_path: str, accepted: DataFrame) -> DataFrame:
     """Upsert a release's kept rows by building id; fail on duplicate names after."""
     current = versioned.read_latest(spark, table_path)
     if current is None:
         raise ValueError(f"no committed roster table at {table_path}")
-    release = merge.latest_per_key(
-        accepted.where(F.col("building_id").isNotNull()),
-        ["building_id"],
-        [F.col("source_file").desc(), F.col("line_no").desc()],
-    ).select(*ROSTER_COLUMNS, F.lit("release").alias("source"))
+    release = latest_release_rows(accepted).select(*ROSTER_COLUMNS, F.lit("release").alias("source"))
     merged = merge.upsert(current, release, ["building_id"])
     roster.require_unique_school_names(merged)
     return spark.read.parquet(versioned.commit_version(spark, merged, table_path))

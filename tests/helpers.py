@@ -16,6 +16,7 @@ TABLES = (
     "roster_lines",
     "program_aliases",
     "comparison_requests",
+    "comparison_views",
 )
 
 

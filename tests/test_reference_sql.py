@@ -12,7 +12,7 @@ import pytest
 
 from helpers import assert_same_rows
 
-MODULES = ["spending", "audits", "reporting", "publish", "matching", "insights", "reviews"]
+MODULES = ["spending", "audits", "reporting", "publish", "matching", "insights", "reviews", "watches"]
 
 
 def _cases():
