@@ -1,7 +1,9 @@
 """Toxicity scores from a small recurrent network over overlapping windows.
 
-A word enters the network as the sum of a vector of its own and the mean vector
-of its character n-grams, all hashed.  A bidirectional gated recurrent layer
+A word enters the network as the sum of a vector of its own, if it was seen
+often enough in training, and the mean vector of its hashed character n-grams.
+Words that surely mark toxic or clean texts start with a vector that says so,
+which lets a few labels teach much.  A bidirectional gated recurrent layer
 reads a window of words, attention pools its states, and a logistic unit scores
 the window.  A text is as toxic as its worst window.  The network is small
 enough to train in numpy.  Labels belong to whole texts, so after a first look
@@ -24,25 +26,30 @@ from ledgerlens.llm.storage import fitted
 MAX_TRAINING_ROWS = 4000
 #: Rounds of training on the windows of each text that look worst to the network.
 ROUNDS, WORST_WINDOWS = 5, 2
+#: Batches learned in each round, however few texts have labels.
+STEPS = 50
 WINDOW, STRIDE = 32, 16
-WORDS_HASHED, GRAMS_HASHED, GRAM_SIZES = 1 << 13, 1 << 14, (5,)
+GRAMS_HASHED, GRAM_SIZES = 1 << 14, (5,)
 #: Training words with a feature for it to be used; rarer ones would only name single texts.
 LEAST_SEEN = 8
+#: Standard deviations within which a word's share of toxic texts counts as chance.
+CHANCE = 2
 SIZE, HIDDEN = 16, 8
 WINDOWS_AT_ONCE, TEXTS_AT_ONCE = 1024, 2048
 MASK = np.uint32(0x9E3779B1)
 
 
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's own feature, its n-grams' features, and where those of each word begin."""
+    """Each word's hash, its n-grams' features, and where those of each word begin."""
     tail = max(GRAM_SIZES)
     signs = np.frombuffer("".join(f"\x02{w}" + "\x03" * tail for w in words).encode("utf-32-le"), np.uint32)
     lengths = np.array([len(w) + 1 for w in words])
     begins = np.cumsum(lengths + tail) - lengths - tail
     starts = np.cumsum(lengths) - lengths
     at = np.repeat(begins - starts, lengths) + np.arange(lengths.sum())
-    place = (np.arange(len(at)) - np.repeat(starts, lengths)).astype(np.uint32)
-    own = np.add.reduceat((signs[at] + np.uint32(7)) * (place * np.uint32(2654435) + np.uint32(97)) * MASK, starts)
+    place = np.arange(len(at)) - np.repeat(starts, lengths)
+    powers = np.cumprod(np.full(lengths.max(), MASK))
+    own = np.add.reduceat(signs[at] * powers[place], starts)
     grams = []
     for size in GRAM_SIZES:
         mixed = np.full(len(at), size, np.uint32)
@@ -50,7 +57,7 @@ def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
             mixed = (mixed ^ signs[at + i]) * MASK
         grams.append((mixed >> np.uint32(10)) % np.uint32(GRAMS_HASHED))
     features = np.stack(grams, axis=1).reshape(-1).astype(np.int64)
-    return ((own >> np.uint32(8)) % np.uint32(WORDS_HASHED)).astype(np.int64), features, starts * len(GRAM_SIZES)
+    return own, features, starts * len(GRAM_SIZES)
 
 
 def windows_of(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,14 +85,18 @@ def summed(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 
 class Network:
-    """Parameters, forward pass and gradients; states hold the forward half, then the backward one."""
+    """Parameters, forward pass and gradients; states hold the forward half, then the backward one.
 
-    def __init__(self, seed: int = 0) -> None:
+    ``vocabulary`` holds the sorted hashes of the words that have vectors of their own.
+    """
+
+    def __init__(self, vocabulary: np.ndarray, seed: int = 0) -> None:
+        self.vocabulary = vocabulary
         random = np.random.default_rng(seed)
         draw = lambda *shape, scale: random.normal(0, scale, shape).astype(np.float32)
         state = 2 * HIDDEN
         self.p = {
-            "words": draw(WORDS_HASHED, SIZE, scale=0.1),
+            "words": draw(len(vocabulary), SIZE, scale=0.1),
             "grams": draw(GRAMS_HASHED, SIZE, scale=0.3),
             "input": draw(SIZE, 3 * state, scale=SIZE**-0.5),
             "shift": np.zeros(3 * state, np.float32),
@@ -94,17 +105,27 @@ class Network:
             "out": draw(state, scale=0.3),
             "bias": np.full(1, -2, np.float32),
         }
-        self.known_words, self.known_grams = np.ones(WORDS_HASHED, bool), np.ones(GRAMS_HASHED, bool)
+        self.known_grams = np.ones(GRAMS_HASHED, bool)
         forward = np.arange(state) < HIDDEN
         #: Which gate inputs belong to the forward half, and which state feeds which.
         self.forward_gates = np.tile(forward, 3).astype(np.float32)
         self.own_half = (forward[:, None] == np.tile(forward, 3)).astype(np.float32)
 
+    def known(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the words are in the vocabulary, and where."""
+        at = np.searchsorted(self.vocabulary, own)
+        found = np.flatnonzero(np.append(self.vocabulary, 0)[at] == own)
+        found = found[at[found] < len(self.vocabulary)]
+        return found, at[found]
+
     def vectors(self, features: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
         own, grams, starts = features
         counts = np.diff(np.append(starts, len(grams)))[:, None].astype(np.float32)
-        words, pieces = self.p["words"] * self.known_words[:, None], self.p["grams"] * self.known_grams[:, None]
-        return words.take(own, axis=0) + np.add.reduceat(pieces.take(grams, axis=0), starts, axis=0) / counts
+        pieces = self.p["grams"] * self.known_grams[:, None]
+        vectors = np.add.reduceat(pieces.take(grams, axis=0), starts, axis=0) / counts
+        words, at = self.known(own)
+        vectors[words] += self.p["words"][at]
+        return vectors
 
     def gates(self, features) -> tuple[np.ndarray, np.ndarray]:
         """What each word puts into the gates of the forward and of the backward half."""
@@ -168,7 +189,9 @@ class Network:
         to_vectors = to_gates @ self.p["input"].T
         own, grams, starts = features
         counts = np.diff(np.append(starts, len(grams)))
-        g["words"] = summed(own, to_vectors, WORDS_HASHED) * self.known_words[:, None]
+        words, at = self.known(own)
+        g["words"] = np.zeros_like(self.p["words"])
+        np.add.at(g["words"], at, to_vectors[words])
         g["grams"] = summed(grams, np.repeat(to_vectors / counts[:, None], counts, axis=0), GRAMS_HASHED) * self.known_grams[:, None]
         return g
 
@@ -199,8 +222,22 @@ def _laid_out(codes: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[n
     return codes[np.minimum(at, last - 1)], at < last
 
 
+def marks(words: np.ndarray, text: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
+    """How surely each of ``size`` words marks toxic texts (above 0) or clean ones; 0 where that may be chance.
+
+    This is the log odds of a text with the word being toxic, in standard
+    deviations beyond ``CHANCE``.
+    """
+    in_text, word = np.divmod(np.unique(text * size + words), size)
+    found = np.bincount(word, toxic[in_text], size)
+    other = np.bincount(word, minlength=size) - found
+    odds = np.log((found + 0.5) / (toxic.sum() + 1)) - np.log((other + 0.5) / (len(toxic) - toxic.sum() + 1))
+    sure = odds / np.sqrt(1 / (found + 0.5) + 1 / (other + 0.5))
+    return np.sign(sure) * np.clip(np.abs(sure) - CHANCE, 0, 2)
+
+
 def fit(texts: list[str], toxic: np.ndarray, seed: int = 0, rate: float = 0.05, batch: int = 256) -> Network:
-    network, random = Network(seed), np.random.default_rng(seed)
+    random = np.random.default_rng(seed)
     split = [text.lower().split() or [""] for text in texts]
     counts = np.array([len(words) for words in split])
     codes, known = pd.factorize(np.array([w for words in split for w in words], object))
@@ -208,31 +245,36 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 0, rate: float = 0.05,
     text = np.searchsorted(np.cumsum(counts), first, side="right")
     seen = np.bincount(codes, minlength=len(known))
     own, grams, starts = word_features(known.tolist())
-    network.known_words = np.bincount(own, seen, WORDS_HASHED) >= LEAST_SEEN
+    network = Network(np.unique(own[seen >= LEAST_SEEN]), seed)
     network.known_grams = np.bincount(grams, np.repeat(seen, np.diff(np.append(starts, len(grams)))), GRAMS_HASHED) >= LEAST_SEEN
+    familiar, at = network.known(own[codes])
+    if len(familiar):
+        network.p["words"][:, 0] += marks(at, np.repeat(np.arange(len(texts)), counts)[familiar], toxic, len(network.vocabulary))
     squares = {k: np.full_like(v, 1e-8) for k, v in network.p.items()}
 
-    def learn(chosen: np.ndarray, passes: int) -> None:
-        for _ in range(passes):
-            random.shuffle(chosen)
-            for at in range(0, len(chosen), batch):
-                part = chosen[at : at + batch]
-                laid, real = _laid_out(codes, first[part], last[part])
-                words, local = np.unique(laid, return_inverse=True)
-                g = network.gradients(word_features(known[words].tolist()), local.reshape(laid.shape), real, toxic[text[part]].astype(np.float32))
-                for k, square in squares.items():
-                    square += g[k] ** 2
-                    network.p[k] -= (rate * g[k] / np.sqrt(square)).astype(np.float32)
+    def learn(chosen: np.ndarray) -> None:
+        if not len(chosen):
+            return
+        passes = -(-STEPS * batch // len(chosen))
+        order = np.concatenate([random.permutation(chosen) for _ in range(passes)])
+        for at in range(0, STEPS * batch, batch):
+            part = order[at : at + batch]
+            laid, real = _laid_out(codes, first[part], last[part])
+            words, local = np.unique(laid, return_inverse=True)
+            g = network.gradients(word_features(known[words].tolist()), local.reshape(laid.shape), real, toxic[text[part]].astype(np.float32))
+            for k, square in squares.items():
+                square += g[k] ** 2
+                network.p[k] -= (rate * g[k] / np.sqrt(square)).astype(np.float32)
 
     positive = toxic[text] > 0
     chance = random.random(len(first))
-    learn(np.flatnonzero(chance < np.where(positive, 0.6, 0.2)), 1)
+    learn(np.flatnonzero(chance < np.where(positive, 0.6, 0.2)))
     for _ in range(ROUNDS):
         scores, _ = network.window_scores(texts)
         worst = np.lexsort((-scores, text))
         rank = np.empty(len(first), np.int64)
         rank[worst] = np.arange(len(first)) - np.searchsorted(text, text[worst])
-        learn(np.flatnonzero((rank < WORST_WINDOWS) | ~positive & (random.random(len(first)) < 0.05)), 2)
+        learn(np.flatnonzero((rank < WORST_WINDOWS) | ~positive & (random.random(len(first)) < 0.05)))
     return network
 
 
