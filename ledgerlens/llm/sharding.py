@@ -3,13 +3,15 @@
 A size-weighted sample of keys gives the quantiles that part the key space into
 many ranges of about the same bytes.  Their true sizes are then counted, and a
 range that came out overfull, as one does that holds a large group of equal
-texts, is subdivided.  Consecutive ranges fill one shard after the other.
-Equal texts have equal keys and so share a range, and nearly always a shard,
-unless their group is too large for one.
+texts, is subdivided.  Ranges then go, the largest first, to the shard with the
+fewest bytes.  Equal texts have equal keys and so share a range.  A group of them
+stays in one shard unless it is larger than an even share.
 """
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -34,13 +36,22 @@ def splitters(keys: np.ndarray, weights: np.ndarray, ranges: int) -> np.ndarray:
     return np.union1d(values, alone + 1)
 
 
+def fullest_last(sizes: np.ndarray, shards: int) -> np.ndarray:
+    """A shard for each size: from the largest down, the one that has the least so far."""
+    chosen, filled = np.zeros(len(sizes), np.int64), [(0, shard) for shard in range(shards)]
+    for i in np.argsort(-sizes, kind="stable"):
+        held, chosen[i] = filled[0]
+        heapq.heapreplace(filled, (held + int(sizes[i]), int(chosen[i])))
+    return chosen
+
+
 def byte_balanced_shards(docs: DataFrame, shards: int = 8, ranges_per_shard: int = RANGES_PER_SHARD) -> DataFrame:
     """Every row's (doc_id, size, text_crc32, shard, slot).
 
     ``size`` is the text's UTF-8 bytes plus one; a null text counts as empty.
     ``slot`` numbers the rows of a shard from 0 without gaps.  Shards differ by
-    about one range or one document, whichever is larger.  Repeated rows and
-    null ids are kept.
+    about one range, unless single documents or groups of equal texts are so
+    large that they cannot be evened out.  Repeated rows and null ids are kept.
     """
     spark, ranges = docs.sparkSession, shards * ranges_per_shard
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -66,17 +77,18 @@ def byte_balanced_shards(docs: DataFrame, shards: int = 8, ranges_per_shard: int
     ranged = rows.withColumn("range", range_of("key"))
     sizes = ranged.groupBy("range").agg(F.sum("size").alias("bytes"), F.min("key").alias("low"), F.max("key").alias("high"))
     # Ranges of several keys are cut by key, so equal texts stay together; one of a single key is cut by row.
-    parts = sizes.select("range", "low", "high", F.ceil(F.col("bytes") * ranges / (2 * total)).cast("int").alias("parts"))
+    parts = sizes.select("range", "low", "high", (F.col("low") == F.col("high")).alias("equal"), F.ceil(F.col("bytes") * ranges / (2 * total)).cast("int").alias("parts"))
     span = F.col("high").cast("double") - F.col("low").cast("double")
     by_key = F.floor((F.col("key").cast("double") - F.col("low").cast("double")) / (span + 1) * F.col("parts"))
     part = F.when(F.col("low") == F.col("high"), F.pmod("within", "parts")).otherwise(F.least(by_key, F.col("parts") - 1))
     placed = written(spark, ranged.join(F.broadcast(parts), "range").withColumn("part", part.cast("int")).drop("low", "high", "parts"), "sharding")
 
     # At most about twice as many rows as ranges.
-    table = placed.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")).toPandas()
+    table = placed.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"), F.first("equal").alias("equal")).toPandas()
     table = table.sort_values(["range", "part"], ignore_index=True)
-    middle = table["bytes"].cumsum() - table["bytes"] / 2
-    table["shard"] = np.minimum((middle * shards / total).astype(int), shards - 1)
+    whole = table["equal"].astype(bool) & (table.groupby("range")["bytes"].transform("sum") <= total / shards)
+    unit = table.groupby(["range", table["part"].where(~whole, 0)]).ngroup().to_numpy()
+    table["shard"] = fullest_last(np.bincount(unit, table["bytes"]), shards)[unit]
     table["first_slot"] = table.groupby("shard")["rows"].cumsum() - table["rows"]
     placement = spark.createDataFrame(
         table[["range", "part", "shard", "first_slot"]].astype("int64").values.tolist(),

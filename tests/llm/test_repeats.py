@@ -81,3 +81,12 @@ def test_shards_are_even_and_keep_all_rows(spark, nothing):
     assert len(sizes) == 4 and sizes.max() < 1.05 * sizes.min()
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard")["slot"])
     assert sharding.byte_balanced_shards(nothing, shards=4).count() == 0
+
+
+def test_groups_of_equal_texts_stay_in_one_shard(spark):
+    rows = spark.range(5000).selectExpr("id as doc_id", "if(id % 2 = 0, concat('group ', id % 100), concat('text ', id)) as text")
+    placed = sharding.byte_balanced_shards(rows, shards=8, ranges_per_shard=64).toPandas()
+    groups = placed[placed["doc_id"] % 2 == 0]
+    assert groups.groupby(groups["doc_id"] % 100)["shard"].nunique().eq(1).all()
+    sizes = placed.groupby("shard")["size"].sum()
+    assert sizes.max() < 1.02 * sizes.min()
