@@ -2,10 +2,10 @@
 
 A merge keeps the current rows whose key has no update (an anti-join on the
 key) and adds the updates.  When the update keys are provably few, they are
-broadcast and the current table streams through a map-side anti-join with no
-shuffle, so a merge costs one scan and one write of the table; otherwise both
-sides shuffle on the key.  The result is a complete new table version;
-applying the same batch again produces the same table.
+broadcast and the current rows stream through a map-side anti-join with no
+shuffle, so a merge costs one scan and one write of them; otherwise both sides
+shuffle on the key.  The current rows are a whole table or those parts of it
+that can hold the keys.  Applying the same batch again produces the same rows.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import ledger, merge, roster
 from ledgerlens.schemas import LEDGER_COLUMNS, LINE_KEY, ROSTER_COLUMNS
 from ledgerlens.session import new_run_dir
-from ledgerlens.sources import extracts, versioned
+from ledgerlens.sources import extracts, ledger_table, versioned
 from ledgerlens.sources.tables import read_table
 
 
@@ -40,35 +40,24 @@ def load_roster_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.select(*ROSTER_COLUMNS)
 
 
-MERGED_LEDGER_COLUMNS = [
-    *LINE_KEY,
-    "month_num",
-    "year",
-    "vendor_name",
-    "account",
-    "account_desc",
-    "dept_name",
-    "program",
-    "amount",
-    "source",
-]
-
-
 def ledger_updates(accepted: DataFrame) -> DataFrame:
     """Accepted extract rows, one per line key: the greatest (file, line) wins."""
     newest = merge.latest_per_key(
         accepted, LINE_KEY, [F.col("source_file").desc(), F.col("line_no").desc()]
     )
-    return newest.withColumn("source", F.col("source_file")).select(*MERGED_LEDGER_COLUMNS)
+    return newest.withColumn("source", F.col("source_file")).select(*ledger_table.SCHEMA.names)
 
 
 def apply_ledger_extract(spark: SparkSession, table_path: str, accepted: DataFrame) -> DataFrame:
-    """Upsert accepted extract rows into the ledger table and commit a new version."""
-    current = versioned.read_latest(spark, table_path)
-    if current is None:
+    """Upsert accepted extract rows into the ledger table and return it whole.
+
+    Only the blocks that the rows fall into are read and written again.
+    """
+    if versioned.latest_version(spark, table_path) is None:
         raise ValueError(f"no committed ledger table at {table_path}")
-    merged = merge.upsert(current, ledger_updates(accepted), LINE_KEY)
-    return spark.read.parquet(versioned.commit_version(spark, merged, table_path))
+    current = ledger_table.read(spark, table_path, ledger_table.touched_blocks(accepted))
+    ledger_table.commit(spark, merge.upsert(current, ledger_updates(accepted), LINE_KEY), table_path)
+    return ledger_table.read(spark, table_path)
 
 
 def initial_ledger_table(payments: DataFrame) -> DataFrame:
@@ -76,7 +65,7 @@ def initial_ledger_table(payments: DataFrame) -> DataFrame:
     return (
         ledger.current_ledger(payments)
         .withColumn("source", F.lit(None).cast("string"))
-        .select(*MERGED_LEDGER_COLUMNS)
+        .select(*ledger_table.SCHEMA.names)
     )
 
 
@@ -84,7 +73,7 @@ def merge_ledger_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the current ledger table from payments, then upsert the extract lines."""
     table = new_run_dir(spark, "ledger_table")
     payments = read_table(spark, data_dir, "payments")
-    versioned.commit_version(spark, initial_ledger_table(payments), table)
+    ledger_table.commit(spark, initial_ledger_table(payments), table)
     return apply_ledger_extract(spark, table, ingest_ledger_lines(spark, data_dir).accepted)
 
 

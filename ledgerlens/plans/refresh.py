@@ -9,7 +9,7 @@ from ledgerlens.operators import attribution, ledger, roster, rollups
 from ledgerlens.plans import ingest
 from ledgerlens.plans.context import SpendingJob
 from ledgerlens.session import new_run_dir
-from ledgerlens.sources import versioned
+from ledgerlens.sources import ledger_table, versioned
 
 
 def refresh(spark: SparkSession, data_dir: str, tables: str) -> DataFrame:
@@ -22,10 +22,10 @@ def refresh(spark: SparkSession, data_dir: str, tables: str) -> DataFrame:
     keep the last.
     """
     job = SpendingJob(spark, data_dir)
-    ledger_table, roster_table, published = (f"{tables.rstrip('/')}/{name}" for name in ("ledger", "roster", "summary"))
-    if versioned.latest_version(spark, ledger_table) is None:
-        versioned.commit_version(spark, ingest.initial_ledger_table(job.inputs.payments), ledger_table)
-    lines = ingest.apply_ledger_extract(spark, ledger_table, ingest.ingest_ledger_lines(spark, data_dir).accepted)
+    merged_ledger, roster_table, published = (f"{tables.rstrip('/')}/{name}" for name in ("ledger", "roster", "summary"))
+    if versioned.latest_version(spark, merged_ledger) is None:
+        ledger_table.commit(spark, ingest.initial_ledger_table(job.inputs.payments), merged_ledger)
+    lines = ingest.apply_ledger_extract(spark, merged_ledger, ingest.ingest_ledger_lines(spark, data_dir).accepted)
     if versioned.latest_version(spark, roster_table) is None:
         versioned.commit_version(spark, ingest.initial_roster_table(job.inputs.buildings), roster_table)
     schools = ingest.apply_roster_release(spark, roster_table, ingest.ingest_roster_lines(spark, data_dir).accepted)

@@ -82,14 +82,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path))
 
 
-def committed_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Immediate subfolders of ``path`` whose write completed (``_SUCCESS`` present)."""
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Immediate subfolders of ``path`` in name order; none if it does not exist."""
     fs, jvm = _filesystem(spark, path)
     root = jvm.org.apache.hadoop.fs.Path(path)
-    if not fs.exists(root):
-        return []
-    done = []
-    for status in fs.listStatus(root):
-        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(status.getPath().toString())
-    return sorted(done)
+    found = fs.listStatus(root) if fs.exists(root) else []
+    return sorted(status.getPath().toString() for status in found if status.isDirectory())
+
+
+def committed_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Immediate subfolders of ``path`` whose write completed (``_SUCCESS`` present)."""
+    return [folder for folder in subfolders(spark, path) if path_exists(spark, f"{folder}/_SUCCESS")]

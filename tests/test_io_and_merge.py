@@ -5,13 +5,14 @@ import os
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import merge, rankings
 from ledgerlens.plans import ingest, publish
 from ledgerlens.plans.context import SpendingJob
 from ledgerlens.session import new_run_dir
-from ledgerlens.sources import results, versioned
+from ledgerlens.sources import ledger_table, results, versioned
 
 
 def _scratch():
@@ -58,7 +59,7 @@ def test_ledger_merge_is_idempotent(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     table = new_run_dir(spark, "ledger_table_test")
     payments = SpendingJob(spark, data_dir).inputs.payments
-    versioned.commit_version(spark, ingest.initial_ledger_table(payments), table)
+    ledger_table.commit(spark, ingest.initial_ledger_table(payments), table)
     accepted = ingest.ingest_ledger_lines(spark, data_dir).accepted
     once = ingest.apply_ledger_extract(spark, table, accepted)
     twice = ingest.apply_ledger_extract(spark, table, accepted)
@@ -69,6 +70,28 @@ def test_ledger_merge_is_idempotent(spark, data_root):
     assert versioned.latest_version(spark, table).endswith("v00002")
 
 
+def test_a_merge_rewrites_only_the_blocks_it_touches(spark):
+    def lines(rows):
+        known = spark.createDataFrame(rows, "voucher string, voucher_line int, distribution_line int, year int")
+        missing = {f.name: F.lit(None).cast(f.dataType) for f in ledger_table.SCHEMA if f.name not in known.columns}
+        return known.withColumns(missing | {"source_file": F.lit("new.csv"), "line_no": F.lit(1)})
+
+    table = new_run_dir(spark, "ledger_table_test")
+    old = [(f"PV{i:010d}", 1, 1, 2018) for i in range(0, 20_000_000, 500_000)] + [("odd", 1, 1, 2018), (None, 1, 1, 2018)]
+    ledger_table.commit(spark, lines(old), table)
+    new = [("PV0003000000", 1, 1, 2019), ("PV0003000001", 1, 1, 2019), (None, 1, 1, 2019)]
+    for _ in range(2):
+        merged = ingest.apply_ledger_extract(spark, table, lines(new))
+        want = {(v, y) for v, _, _, y in old if v not in ("PV0003000000", None)} | {(v, y) for v, _, _, y in new}
+        assert sorted(map(str, merged.select("voucher", "year").collect())) == sorted(str(Row(voucher=v, year=y)) for v, y in want)
+        assert len(versioned.subfolders(spark, versioned.latest_version(spark, table))) == 2
+    # Without its marker, as after a stop, a version counts for nothing.
+    stopped = ledger_table.commit(spark, lines([("PV0005000000", 1, 1, 1999)]), table)
+    os.remove(os.path.join(stopped.replace("file:", ""), "_SUCCESS"))
+    assert ledger_table.read(spark, table).exceptAll(merged).count() == 0
+    assert ingest.apply_ledger_extract(spark, table, lines([])).count() == merged.count()
+
+
 def test_publish_rerun_replaces_outputs_whole(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     root = new_run_dir(spark, "publish_test")

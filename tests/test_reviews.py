@@ -16,7 +16,7 @@ from helpers import normalised
 from ledgerlens.operators import audit, budgets, extremes, history, nearby, reports, suppliers
 from ledgerlens.plans import ingest, refresh, spending
 from ledgerlens.session import new_run_dir
-from ledgerlens.sources import results, versioned
+from ledgerlens.sources import ledger_table, results, versioned
 
 MONTHS = [dt.date(2019, 1, 31), dt.date(2019, 2, 28), dt.date(2019, 3, 31)]
 
@@ -132,7 +132,7 @@ def test_a_stopped_refresh_ends_with_the_same_tables(spark, data_root, monkeypat
     for _ in range(2):
         assert normalised(refresh.refresh(spark, data_dir, tables).collect()) == normalised(whole)
     merged = ingest.merge_ledger_extract(spark, data_dir)
-    assert normalised(versioned.read_latest(spark, f"{tables}/ledger").collect()) == normalised(merged.collect())
+    assert normalised(ledger_table.read(spark, f"{tables}/ledger").collect()) == normalised(merged.collect())
     before = {r.school: r.total for r in spending.school_spending_summary(spark, data_dir).collect()}
     assert {r.school: r.previous_total for r in whole if r.previous_total is not None or r.school in before} == before
 
