@@ -16,18 +16,35 @@ from pyspark.sql import functions as F
 from ledgerlens.schemas import CENTRAL_PROGRAM_TERMS, LINE_KEY, SCHOOL_DEPARTMENT
 
 
-def current_ledger(payments: DataFrame, version_col: str = "extracted_at") -> DataFrame:
+#: Rows that one task sorts at most; with all columns they take some 200 MB of its memory.
+ROWS_PER_TASK = 500_000
+
+
+def spread_by(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``rows`` shuffled by ``keys`` into as many partitions as keep each task's share bounded.
+
+    The session's number of shuffle partitions is used while it suffices.
+    Parquet files tell their row counts, so counting reads no column.
+    """
+    needed = -(-rows.count() // rows_per_task)
+    enough = needed <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(*keys) if enough else rows.repartition(needed, *keys)
+
+
+def current_ledger(payments: DataFrame, version_col: str = "extracted_at", by: Sequence[str] = LINE_KEY) -> DataFrame:
     """One row per line key: the version with the latest ``version_col``.
 
     Copies share their key and version, so any one of them stands for all.
-    The plan is one shuffle on the line key.  Spark infers a per-partition
-    group limit for ``row_number() = 1``, so copies and superseded versions are
-    dropped before the shuffle where they meet in a map partition.  Columns the
-    caller never selects are pruned before the shuffle.
+    The plan is one shuffle on ``by``, some or all columns of the line key; later
+    steps that group by those need no further shuffle.  Rows are shuffled before
+    they are ranked: few lines have older versions, so sorting them once more
+    ahead of the shuffle would cost memory and disk and drop next to nothing.
+    Columns the caller never selects are pruned before the shuffle.
     """
     latest_first = Window.partitionBy(*LINE_KEY).orderBy(F.col(version_col).desc())
     return (
-        payments.withColumn("_version_rank", F.row_number().over(latest_first))
+        spread_by(payments, by)
+        .withColumn("_version_rank", F.row_number().over(latest_first))
         .where(F.col("_version_rank") == 1)
         .drop("_version_rank")
     )

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import audit, insights, peers, reports, rollups
+from ledgerlens.operators import audit, insights, ledger, peers, reports, rollups
 from ledgerlens.operators.ordering import with_position
 from ledgerlens.operators.roster import (
     AttributionInputError,
@@ -195,3 +195,11 @@ def test_vendor_category_spend_ties_negatives_and_missing_values(spark):
     assert paper.mean_per_school == pytest.approx(11 / 3)
     ink = got[("Byte", "Ink")]
     assert (ink.top_school, ink.top_school_total, ink.total) == ("Oak", Decimal("-2.00"), Decimal("-2.00"))
+
+
+def test_ledger_is_sorted_once_in_shares_of_bounded_size(spark):
+    assert ledger.spread_by(spark.range(100), ["id"], rows_per_task=5).rdd.getNumPartitions() == 20
+    lines = spark.createDataFrame([("a", 1, 1, 1), ("a", 1, 1, 2), ("b", 1, 1, 1)], "voucher string, voucher_line int, distribution_line int, extracted_at int")
+    current = ledger.current_ledger(lines)
+    assert current._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    assert sorted((r.voucher, r.extracted_at) for r in current.collect()) == [("a", 2), ("b", 1)]
