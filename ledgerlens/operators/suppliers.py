@@ -23,6 +23,19 @@ def supplier_form(name: Column) -> Column:
     return F.array_join(F.filter(words, lambda w: (w != "") & ~w.isin(*LEGAL_FORMS)), " ")
 
 
+def _supplier() -> Column:
+    """Equal for all spellings of one supplier; a name of nothing but punctuation and legal forms stays alone."""
+    form = supplier_form(F.col("vendor_name"))
+    return F.to_json(F.struct(form.alias("words"), F.when(form == "", F.col("vendor_name")).alias("alone")))
+
+
+def _named(spellings: DataFrame) -> DataFrame:
+    """``spellings`` (vendor_name, payments and more) with the ``vendor`` that each stands for."""
+    spellings = written(spellings.sparkSession, spellings.withColumn("form", _supplier()), "suppliers")
+    chosen = spellings.groupBy("form").agg(F.min(F.struct(-F.col("payments"), "vendor_name")).alias("first"))
+    return spellings.join(chosen, "form").withColumn("vendor", F.col("first.vendor_name")).drop("form", "first")
+
+
 def consolidated_vendors(current: DataFrame) -> DataFrame:
     """(vendor_name, vendor, payments, total) for every spelling of the current ledger.
 
@@ -33,27 +46,33 @@ def consolidated_vendors(current: DataFrame) -> DataFrame:
     spellings = current.where("vendor_name is not null").groupBy("vendor_name").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(MONEY_SUM).alias("total")
     )
-    form = supplier_form(F.col("vendor_name"))
-    spellings = spellings.withColumn("form", F.struct(form.alias("words"), F.when(form == "", F.col("vendor_name")).alias("alone")))
-    spellings = spellings.withColumn("form", F.to_json("form"))
-    spellings = written(current.sparkSession, spellings, "suppliers")
-    chosen = spellings.groupBy("form").agg(F.min(F.struct(-F.col("payments"), "vendor_name")).alias("first"))
-    return spellings.join(chosen, "form").select("vendor_name", F.col("first.vendor_name").alias("vendor"), "payments", "total")
+    return _named(spellings).select("vendor_name", "vendor", "payments", "total")
+
+
+def _with_vendor(rows: DataFrame, payments: Column) -> DataFrame:
+    """``rows`` with the name of their supplier, chosen by the ``payments`` that all rows stand for."""
+    spellings = rows.groupBy("vendor_name").agg(payments.alias("payments"))
+    names = written(rows.sparkSession, _named(spellings).select("vendor_name", "vendor"), "suppliers")
+    return rows.join(bounded_broadcast(names), "vendor_name")
 
 
 def possible_double_payments(current: DataFrame) -> DataFrame:
     """Groups of equal supplier, program, fiscal year and amount that span several vouchers.
 
-    ``months`` tells charges that recur from bills repeated at once.  Lines are
-    combined per voucher and month before they meet their supplier's name.
+    ``months`` tells charges that recur from bills repeated at once.  One line of
+    each voucher in a group is marked while a voucher's lines are together, so
+    that vouchers are counted by adding up marks and never shuffled again.
     """
-    lines = current.where("amount > 0 and vendor_name is not null")
-    bills = lines.groupBy("vendor_name", "program", "fiscal_year", "amount", "voucher", "year", "month_num").agg(F.count(F.lit(1)).alias("lines"))
-    names = written(current.sparkSession, consolidated_vendors(current).select("vendor_name", "vendor"), "suppliers")
+    group = [F.col("program"), F.col("fiscal_year"), F.col("amount")]
+    in_bill = Window.partitionBy("voucher", _supplier(), *group).orderBy("year", "month_num")
+    lines = current.where("vendor_name is not null").select(
+        "vendor_name", *group, "year", "month_num", (F.row_number().over(in_bill) == 1).cast("int").alias("first")
+    )
+    lines = written(current.sparkSession, lines, "supplier_lines")
     return (
-        bills.join(bounded_broadcast(names), "vendor_name")
+        _with_vendor(lines, F.count(F.lit(1))).where("amount > 0")
         .groupBy("vendor", "program", "fiscal_year", "amount")
-        .agg(F.count_distinct("voucher").alias("vouchers"), F.sum("lines").alias("payments"), F.count_distinct("year", "month_num").alias("months"))
+        .agg(F.sum("first").alias("vouchers"), F.count(F.lit(1)).alias("payments"), F.count_distinct("year", "month_num").alias("months"))
         .where("vouchers > 1")
         .withColumn("at_risk", (F.col("amount") * (F.col("vouchers") - 1)).cast(MONEY_SUM))
     )

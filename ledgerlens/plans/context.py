@@ -38,6 +38,11 @@ class SpendingJob:
     def current(self) -> DataFrame:
         return ledger.current_ledger(self.inputs.payments)
 
+    @cached_property
+    def bills(self) -> DataFrame:
+        """The current ledger with all lines of a voucher in one partition."""
+        return ledger.current_ledger(self.inputs.payments, by=["voucher"])
+
     @cached_property
     def department(self) -> DataFrame:
         return ledger.department_lines(self.current)

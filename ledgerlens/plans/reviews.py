@@ -91,7 +91,7 @@ CONSOLIDATE_VENDOR_NAMES_SQL = with_base(SUPPLIERS_CTE + "SELECT vendor_name, ve
 
 def possible_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal bills of one supplier on different vouchers of a fiscal year."""
-    return suppliers.possible_double_payments(SpendingJob(spark, data_dir).current)
+    return suppliers.possible_double_payments(SpendingJob(spark, data_dir).bills)
 
 
 POSSIBLE_DOUBLE_PAYMENTS_SQL = with_base(

@@ -151,3 +151,10 @@ def test_surrounding_white_space_of_any_kind_is_ignored(spark):
     assert audit.category_spelling_variants(spellings).count() == 3
     folded = spellings.select(reports._lookup_name(F.col("account_desc"))).distinct().collect()
     assert {r[0] for r in folded} == {"books", "tools"}
+
+
+def test_a_voucher_with_two_spellings_counts_once_and_is_not_shuffled_again(spark):
+    rows = [("Acme", "p", 5, "a", 1), ("ACME Inc", "p", 5, "a", 2), ("Acme", "p", 5, "b", 1), ("ACME Inc", "q", 5, "c", 1), ("Acme", "q", 5, "c", 3)]
+    found = suppliers.possible_double_payments(ledger_rows(spark, rows))
+    assert [tuple(r) for r in found.collect()] == [("Acme", "p", 2019, Decimal(5), 2, 3, 2, Decimal(5))]
+    assert "voucher#" not in found._jdf.queryExecution().executedPlan().toString()
