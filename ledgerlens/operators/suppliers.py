@@ -94,12 +94,16 @@ def split_purchases(current: DataFrame, limit: int = 10_000, days: int = 7) -> D
     most one row for each of its days, however many bills a supplier sends.
     """
     lines = current.where("vendor_name is not null").groupBy("voucher", "vendor_name", "program").agg(
-        F.sum("amount").alias("amount"), F.min(entry_date(F.col("entered"))).alias("day")
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"), F.min(entry_date(F.col("entered"))).alias("day")
     )
-    names = written(current.sparkSession, consolidated_vendors(current).select("vendor_name", "vendor"), "suppliers")
-    bills = lines.join(bounded_broadcast(names), "vendor_name").groupBy("voucher", "vendor", "program").agg(
-        F.sum("amount").cast(MONEY_SUM).alias("amount"), F.min("day").alias("first_day")
+    # A supplier can be spelled in several ways on one voucher; the first spelling stands for the whole bill.
+    in_bill = Window.partitionBy("voucher", _supplier(), "program")
+    lines = lines.select(
+        "vendor_name", "program", "payments", F.sum("amount").over(in_bill).cast(MONEY_SUM).alias("amount"), F.min("day").over(in_bill).alias("first_day"),
+        (F.row_number().over(in_bill.orderBy("vendor_name")) == 1).alias("first"),
     )
+    lines = written(current.sparkSession, lines, "supplier_lines")
+    bills = _with_vendor(lines, F.sum("payments")).where("first")
     small = bills.where((F.col("amount") > 0) & (F.col("amount") < limit) & F.col("first_day").isNotNull())
     daily = small.groupBy("vendor", "program", "first_day").agg(F.count(F.lit(1)).alias("bills"), F.sum("amount").cast(MONEY_SUM).alias("total"))
     period = Window.partitionBy("vendor", "program").orderBy(F.unix_date("first_day")).rangeBetween(0, days - 1)

@@ -123,7 +123,7 @@ FROM sized s JOIN fitted f ON f.school_type = s.school_type
 
 def split_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small bills of one supplier to one program that together reach the bidding limit within a week."""
-    return suppliers.split_purchases(SpendingJob(spark, data_dir).current)
+    return suppliers.split_purchases(SpendingJob(spark, data_dir).bills)
 
 
 SPLIT_PURCHASES_SQL = with_base(

@@ -92,3 +92,11 @@ def test_small_bills_of_a_week_add_up(spark):
     assert sorted(tuple(r) for r in suppliers.split_purchases(lines).collect()) == [
         ("Acme", None, dt.date(2019, 3, 1), 2, Decimal(10000)), ("Acme", None, dt.date(2019, 3, 7), 2, Decimal(11000)),
     ]
+
+
+def test_bills_with_two_spellings_are_one_and_vouchers_are_not_shuffled_again(spark):
+    rows = [("Acme", "a", 4000, None), ("ACME", "a", 3000, "03/02/2019"), ("Acme", "b", 3000, "03/01/2019")]
+    lines = spark.createDataFrame([(v, None, b, Decimal(a), d) for v, b, a, d in rows], "vendor_name string, program string, voucher string, amount decimal(18,2), entered string")
+    found = suppliers.split_purchases(lines)
+    assert [tuple(r) for r in found.collect()] == [("Acme", None, dt.date(2019, 3, 1), 2, Decimal(10000))]
+    assert "voucher#" not in found._jdf.queryExecution().executedPlan().toString()
