@@ -23,6 +23,9 @@ from ledgerlens.sources.tables import written
 CSV_OUTPUTS = ("schools", "years", "months", "simple", "descs", "normalized")
 JSON_OUTPUTS = ("summary",)
 
+# What the result tables are derived from; the ledger's other columns are never shuffled.
+LINE_COLUMNS = ("school", "students", "year", "month_num", "account_desc", "amount")
+
 NORMALIZED_SCHEMA = T.StructType(
     [
         T.StructField("school", T.StringType()),
@@ -58,7 +61,7 @@ def publish_outputs(spark: SparkSession, data_dir: str, publish_root: str) -> st
     job = SpendingJob(spark, data_dir)
     job.validate()
     version = versioned.begin_version(spark, publish_root)
-    attributed = written(spark, job.attributed, "attributed_lines")
+    attributed = written(spark, job.attributed.select(*LINE_COLUMNS), "attributed_lines")
     for name, df in build_outputs(job, attributed).items():
         if name in JSON_OUTPUTS:
             results.write_summary_json(df, f"{version}/{name}")

@@ -14,6 +14,7 @@ from ledgerlens.plans.context import SpendingJob
 from ledgerlens.schemas import LEDGER_SCHEMA
 from ledgerlens.session import new_run_dir
 from ledgerlens.sources import ledger_table, results, versioned
+from ledgerlens.sources.tables import written
 
 
 def _scratch():
@@ -172,3 +173,10 @@ def test_ledger_csv_is_compressed_and_reads_back(spark):
     results.write_ledger_csv(spark.createDataFrame([row], LEDGER_SCHEMA), path)
     assert [name for name in os.listdir(path) if name.startswith("part-") and not name.endswith(".csv.gz")] == []
     assert results.scan_ledger_csv(spark, path).collect() == [row]
+
+
+def test_publishing_writes_only_the_ledger_columns_it_needs(spark, data_root, monkeypatch):
+    seen = []
+    monkeypatch.setattr(publish, "written", lambda spark, df, job: seen.append(df.columns) or written(spark, df, job))
+    publish.publish_outputs(spark, os.path.join(data_root, "sf0.001"), new_run_dir(spark, "outputs"))
+    assert seen == [["school", "students", "year", "month_num", "account_desc", "amount"]]
