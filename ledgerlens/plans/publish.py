@@ -111,9 +111,14 @@ CHART_SCHEMA = T.StructType(
 
 
 def write_charts(charts: DataFrame, path: str) -> None:
-    """One dataset per school and chart; schools that share a slug get one each."""
+    """One dataset per school and chart; schools that share a slug get one each.
+
+    Datasets are small but many, so they are dealt to a fixed number of tasks:
+    by size alone, a single task would write every file.
+    """
+    tasks = int(charts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        charts.repartition("slug", "school", "chart")
+        charts.repartition(tasks, "slug", "school", "chart")
         .write.partitionBy("slug", "school", "chart")
         .options(**results.RESULT_OPTIONS)
         .csv(path)

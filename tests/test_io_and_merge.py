@@ -180,3 +180,11 @@ def test_publishing_writes_only_the_ledger_columns_it_needs(spark, data_root, mo
     monkeypatch.setattr(publish, "written", lambda spark, df, job: seen.append(df.columns) or written(spark, df, job))
     publish.publish_outputs(spark, os.path.join(data_root, "sf0.001"), new_run_dir(spark, "outputs"))
     assert seen == [["school", "students", "year", "month_num", "account_desc", "amount"]]
+
+
+def test_chart_datasets_are_written_by_several_tasks(spark):
+    rows = [(f"s{i}", "1", 1.0, f"s{i}", "history") for i in range(40)]
+    path = os.path.join(_scratch(), "charts")
+    publish.write_charts(spark.createDataFrame(rows, publish.CHART_SCHEMA), path)
+    files = [name for _, _, names in os.walk(path) for name in names if name.startswith("part-")]
+    assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 1
