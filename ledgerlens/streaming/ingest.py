@@ -34,7 +34,7 @@ def start_ledger_ingest(
     source_dir: str,
     output_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 64,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -42,7 +42,8 @@ def start_ledger_ingest(
 
     ``available_now`` processes what has arrived, in batches of at most
     ``max_files_per_trigger`` files, then stops; otherwise the query runs on a
-    ``processing_time`` trigger until stopped.
+    ``processing_time`` trigger until stopped.  Lines are parsed one by one, so a
+    batch of many files needs no more memory than one file but keeps all cores busy.
     """
     lines = (
         spark.readStream.schema(LINES_SCHEMA)

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerlens.schemas import CENTRAL_PROGRAM_TERMS, SCHOOL_DEPARTMENT
-from ledgerlens.streaming import totals
+from ledgerlens.streaming import ingest, totals
 
 PAYMENT_DDL = (
     "voucher string, voucher_line int, distribution_line int, entered string, month_num int, "
@@ -105,3 +105,13 @@ def test_totals_are_published_after_every_batch_and_survive_restarts(spark, buck
     replayed = spark.createDataFrame([("Alder School", 2016, 1, Decimal("1.00"), 1)], totals.CHANGES)
     totals._publisher(f"{run}/totals")(replayed, 1)
     assert {r.school: (r.total, r.lines) for r in totals.read_running_totals(spark, f"{run}/totals", ["school"]).collect()} == got
+
+
+def test_extract_files_that_have_arrived_are_ingested_together(spark):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in "abc":
+        spark.createDataFrame([(name, 1, "header"), (name, 2, "too,short")], ingest.LINES_SCHEMA).coalesce(1).write.parquet(f"{run}/arrivals/{name}")
+    query = ingest.start_ledger_ingest(spark, f"{run}/arrivals", f"{run}/ledger", f"{run}/checkpoint")
+    query.awaitTermination()
+    assert len([batch for batch in query.recentProgress if batch.numInputRows]) == 1
+    assert {r.source_file for r in ingest.read_ingested(spark, f"{run}/ledger").rejected.collect()} == set("abc")
