@@ -33,14 +33,20 @@ from ledgerlens.operators import attribution, ledger
 from ledgerlens.schemas import LINE_KEY, MONEY_SUM
 from ledgerlens.sources import versioned
 
-#: Parts of the state that are read and written at once.  Raise it with the
-#: ledger, so that a part holds some thousands of lines; it is fixed for the life of a checkpoint.
+#: Parts of the state that are read and written at once, for ledgers of up to a million lines.  Larger
+#: ones take ``buckets_for`` their lines; the number is fixed for the life of a checkpoint.
 BUCKETS = 256
+LINES_PER_BUCKET = 5_000
 
 CHANGES = "school string, year int, month int, amount decimal(18,2), sign int"
 PLACE = ["school", "year", "month"]
 
 
+def buckets_for(lines: int) -> int:
+    """Number of buckets for a ledger expected to hold ``lines`` lines, so that a worker's memory doesn't grow with it."""
+    return max(BUCKETS, -(-lines // LINES_PER_BUCKET))
+
+
 def line_versions(rows: DataFrame, aliases: DataFrame, buildings: DataFrame) -> DataFrame:
     """Each ledger row reduced to what the totals need, with its school.
 

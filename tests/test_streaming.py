@@ -107,6 +107,11 @@ def test_totals_are_published_after_every_batch_and_survive_restarts(spark, buck
     assert {r.school: (r.total, r.lines) for r in totals.read_running_totals(spark, f"{run}/totals", ["school"]).collect()} == got
 
 
+def test_buckets_grow_with_the_ledger():
+    assert totals.buckets_for(10) == totals.BUCKETS
+    assert 200_000_000 / totals.buckets_for(200_000_000) <= totals.LINES_PER_BUCKET
+
+
 def test_extract_files_that_have_arrived_are_ingested_together(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in "abc":
