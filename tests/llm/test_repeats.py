@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 
 from ledgerlens.llm import repetition, simhash, sharding, substrings
 
@@ -23,6 +24,17 @@ def test_removed_bytes_equal_brute_force(docs, nothing):
     assert substrings.without_repeats(nothing, length=length, core=64).count() == 0
 
 
+def test_ranges_around_anchors_come_in_bounded_frames(monkeypatch):
+    random = np.random.default_rng(4)
+    texts = ["".join(map(chr, random.integers(97, 123, 3000))) for _ in range(200)]
+    batch = pd.DataFrame({"t1": range(200), "t2": 0, "text": texts})
+    whole = pd.concat(substrings.anchor_frames(batch, 400, 128), ignore_index=True)
+    monkeypatch.setattr(substrings, "ANCHORS_AT_ONCE", 100)
+    frames = list(substrings.anchor_frames(batch, 400, 128))
+    assert len(frames) > 20 and max(map(len, frames)) <= 100
+    assert pd.concat(frames, ignore_index=True).equals(whole)
+
+
 def test_longest_repeats_equal_brute_force():
     random = np.random.default_rng(3)
     for n in (0, 1, 2, 60, 200):
